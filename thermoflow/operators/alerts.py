@@ -59,9 +59,10 @@ def _json_text(struct: Column) -> Column:
     return F.regexp_replace(F.to_json(struct), _NON_FINITE_FIELDS, '"$1":$2')
 
 
-def encode_alerts(feed: DataFrame) -> DataFrame:
-    """One JSON message per alert of the feed, holding only its own shape's
-    fields in wire order; window bounds as 'yyyy-MM-ddTHH:mm:ss.SSSZ' UTC."""
+def alert_value() -> Column:
+    """The topic message of a feed row: a compact JSON object holding only
+    its own shape's fields in wire order, null fields left out; window
+    bounds as 'yyyy-MM-ddTHH:mm:ss.SSSZ' in UTC."""
     instant = F.struct(*[F.col(k) for k in INSTANT_KEYS])
     window = F.struct(
         utc_iso_millis(F.col("window_start")).alias("start"),
@@ -74,12 +75,16 @@ def encode_alerts(feed: DataFrame) -> DataFrame:
         F.col("alert_ratio"),
         F.col("alert_type"),
     )
-    value = F.when(F.col("alert_type") == "windowed_alert", _json_text(windowed)).otherwise(
+    return F.when(F.col("alert_type") == "windowed_alert", _json_text(windowed)).otherwise(
         _json_text(instant)
     )
+
+
+def encode_alerts(feed: DataFrame) -> DataFrame:
+    """One JSON message per alert of the feed with the alert's identity."""
     return feed.select(
         "alert_type", "msg_partition", "msg_offset", "window_start", "sensor_id",
-        value.alias("value"),
+        alert_value().alias("value"),
     )
 
 
