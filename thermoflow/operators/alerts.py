@@ -59,24 +59,34 @@ def _json_text(struct: Column) -> Column:
     return F.regexp_replace(F.to_json(struct), _NON_FINITE_FIELDS, '"$1":$2')
 
 
-def alert_value() -> Column:
-    """The topic message of a feed row: a compact JSON object holding only
-    its own shape's fields in wire order, null fields left out; window
-    bounds as 'yyyy-MM-ddTHH:mm:ss.SSSZ' in UTC."""
-    instant = F.struct(*[F.col(k) for k in INSTANT_KEYS])
+def instant_value() -> Column:
+    """Topic message of an instant alert, fields in wire order."""
+    return _json_text(F.struct(*[F.col(k) for k in INSTANT_KEYS]))
+
+
+def windowed_value() -> Column:
+    """Topic message of a windowed alert; window bounds as
+    'yyyy-MM-ddTHH:mm:ss.SSSZ' in UTC."""
     window = F.struct(
         utc_iso_millis(F.col("window_start")).alias("start"),
         utc_iso_millis(F.col("window_end")).alias("end"),
     )
-    windowed = F.struct(
-        window.alias("window"),
-        F.col("sensor_id"),
-        F.col("avg_temp"),
-        F.col("alert_ratio"),
-        F.col("alert_type"),
+    return _json_text(
+        F.struct(
+            window.alias("window"),
+            F.col("sensor_id"),
+            F.col("avg_temp"),
+            F.col("alert_ratio"),
+            F.col("alert_type"),
+        )
     )
-    return F.when(F.col("alert_type") == "windowed_alert", _json_text(windowed)).otherwise(
-        _json_text(instant)
+
+
+def alert_value() -> Column:
+    """The topic message of a feed row: a compact JSON object holding only
+    its own shape's fields in wire order, null fields left out."""
+    return F.when(F.col("alert_type") == "windowed_alert", windowed_value()).otherwise(
+        instant_value()
     )
 
 

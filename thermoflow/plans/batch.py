@@ -18,6 +18,7 @@ from thermoflow.operators import archive as AR
 from thermoflow.operators import readings as R
 from thermoflow.operators import rules as RU
 from thermoflow.operators import views as V
+from thermoflow.operators import watermark as WM
 from thermoflow.operators import windows as W
 from thermoflow.sources import tables as S
 from thermoflow.sources.tables import distinct_records
@@ -71,6 +72,10 @@ def closed_window_alerts(spark: SparkSession, base: str) -> DataFrame:
     return W.closed_window_alerts(classified_readings(spark, base))
 
 
+def late_reading_report(spark: SparkSession, base: str) -> DataFrame:
+    return WM.late_readings(classified_readings(spark, base))
+
+
 def sliding_stats(spark: SparkSession, base: str) -> DataFrame:
     return W.sliding_stats(classified_readings(spark, base))
 

@@ -97,18 +97,19 @@ def window_stats_stream(classified: DataFrame, rules: AlertRules = DEFAULT_RULES
 
 def start_window_job(messages: DataFrame, output: str, checkpoint: str,
                      rules: AlertRules = DEFAULT_RULES, available_now: bool = False) -> StreamingQuery:
-    """Window statistics to ``output/window_stats`` and the windowed alerts
-    they raise, encoded as topic messages, to ``output/alerts``."""
+    """Emitted windows to ``output``: their statistics and, for windows that
+    break the rules, the alert message published for them in ``value``
+    (null otherwise).  One append per micro-batch."""
     stats = window_stats_stream(classified_stream(messages, rules), rules)
+    alerting = W.alert_condition(rules)
+    published = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
+        "value", F.when(alerting, A.windowed_value())
+    ).withColumn("alert_type", F.when(alerting, F.col("alert_type")))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        sinks.append_batch(batch, f"{output}/window_stats", batch_id)
-        alerts = W.to_feed_shape(W.windowed_alerts(batch, rules))
-        sinks.append_batch(_published(alerts), f"{output}/alerts", batch_id)
-        batch.unpersist()
+        sinks.append_batch(batch, output, batch_id)
 
-    return _start(stats, write, checkpoint, available_now, "window_alerts")
+    return _start(published, write, checkpoint, available_now, "window_alerts")
 
 
 def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
@@ -132,23 +133,23 @@ def _published(feed: DataFrame) -> DataFrame:
 ALERT_KEY = ["alert_type", "msg_partition", "msg_offset", "window_start", "sensor_id"]
 
 
-def read_alerts(spark: SparkSession, outputs: list[str]) -> DataFrame:
-    """Alerts published by the instant and window jobs: the feed columns
-    plus ``value``, one row per alert."""
-    parts = [sinks.read_output(spark, f"{o}/alerts") for o in outputs]
-    parts = [p for p in parts if p is not None]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return sinks.first_emission(df, ALERT_KEY)
-
-
-def read_window_stats(spark: SparkSession, output: str) -> DataFrame:
+def read_window_stats(spark: SparkSession, window_output: str) -> DataFrame:
     """Emitted windows with the micro-batch that emitted them."""
-    df = sinks.read_output(spark, f"{output}/window_stats")
+    df = sinks.read_output(spark, window_output)
     return sinks.first_emission(df, ["window_start", "sensor_id"])
 
 
+def read_alerts(spark: SparkSession, window_output: str, instant_output: str) -> DataFrame:
+    """Alerts published by the window and instant jobs: the feed columns
+    plus ``value``, one row per alert."""
+    windowed = W.to_feed_shape(
+        read_window_stats(spark, window_output).where(F.col("value").isNotNull()),
+        ("value", "batch_id"),
+    )
+    instant = sinks.first_emission(sinks.read_output(spark, f"{instant_output}/alerts"), ALERT_KEY)
+    return windowed.unionByName(W.to_feed_shape(instant, ("value", "batch_id")))
+
+
 # ------------------------------------------------------------ recent lists
 
 
@@ -178,10 +179,10 @@ def start_recent_job(candidates: DataFrame, output: str, checkpoint: str, n: int
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         newest = batch.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
-        previous = sinks.read_output(spark, output)
+        previous = sinks.latest_version(spark, output, before=batch_id)
         pool = newest
         if previous is not None:
-            pool = pool.unionByName(sinks.latest_version(previous, before=batch_id).select(*cols))
+            pool = pool.unionByName(previous.select(*cols))
         pool = pool.dropDuplicates(list(RECORD_KEY))
         last = pool.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
         sinks.append_batch(last, output, batch_id)
@@ -192,8 +193,7 @@ def start_recent_job(candidates: DataFrame, output: str, checkpoint: str, n: int
 def read_recent(spark: SparkSession, output: str, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The current snapshot shaped by ``view`` (for example
     ``views.recent_readings``)."""
-    snap = sinks.read_output(spark, output)
-    return view(sinks.latest_version(snap).drop("batch_id"))
+    return view(sinks.latest_version(spark, output).drop("batch_id"))
 
 
 def read_dashboard(spark: SparkSession, readings_snapshot: str, alerts_snapshot: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Batch-stamped, append-only outputs for ``foreachBatch`` writers.
 
-Every micro-batch appends its rows with its ``batch_id``.  Nothing is ever
-overwritten or deleted.  If a batch is run again after a failure, Spark
-hands the writer the same rows for the same ``batch_id``, so readers resolve
-replays by keeping one copy per (batch_id, key); that turns at-least-once
-writes into exactly-once results.
+Every micro-batch appends its rows under ``<path>/batch_id=<id>/``.
+Nothing is ever overwritten or deleted.  If a batch runs again after a
+failure, Spark hands the writer the same rows for the same ``batch_id``, so
+readers resolve replays by keeping one copy per (batch_id, key); that turns
+at-least-once writes into exactly-once results.  Because ``batch_id`` is a
+partition folder, reading one version prunes every other one.
 """
 
 from __future__ import annotations
@@ -16,37 +17,62 @@ from pyspark.sql.utils import AnalysisException
 
 def append_batch(df: DataFrame, path: str, batch_id: int,
                  partition_by: tuple[str, ...] = ()) -> None:
-    """Append one micro-batch's rows, stamped with ``batch_id``."""
-    writer = df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append")
+    """Append one micro-batch's rows under its ``batch_id`` folder."""
+    writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(f"{path}/batch_id={batch_id}")
 
 
-def read_output(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
-    """Everything appended so far, or None before the first batch."""
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """The batch ids written under ``path`` (a directory listing only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    ids = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("batch_id="):
+            ids.append(int(name.split("=", 1)[1]))
+    return sorted(ids)
+
+
+def read_output(spark: SparkSession, path: str) -> DataFrame | None:
+    """Everything appended so far, with ``batch_id``; None before the first
+    batch."""
     try:
-        reader = spark.read
-        if schema:
-            reader = reader.schema(schema)
-        return reader.parquet(path)
+        df = spark.read.option("basePath", path).parquet(path)
     except AnalysisException:
         return None
+    return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
+
+
+def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+    """The rows one batch wrote; replayed copies collapse."""
+    return (
+        spark.read.option("basePath", path)
+        .parquet(f"{path}/batch_id={batch_id}")
+        .withColumn("batch_id", F.col("batch_id").cast("bigint"))
+        .dropDuplicates()
+    )
+
+
+def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
+    """The newest snapshot version (optionally older than ``before``)."""
+    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
+    if not ids:
+        return None
+    return read_version(spark, path, ids[-1])
 
 
 def first_emission(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per key from the earliest batch that wrote it; replays of a
     batch wrote identical rows, which collapse here."""
+    rest = [c for c in df.columns if c not in key]
     return (
         df.groupBy(*key)
-        .agg(F.min_by(F.struct(*[c for c in df.columns if c not in key]), "batch_id").alias("_r"))
-        .select(*key, "_r.*")
+        .agg(F.min_by(F.struct(*rest), "batch_id").alias("_r"))
+        .select(*key, *[F.col("_r")[c].alias(c) for c in rest])
     )
-
-
-def latest_version(df: DataFrame, before: int | None = None) -> DataFrame:
-    """The rows of the newest snapshot version (optionally older than
-    ``before``); replayed copies of a version collapse."""
-    scoped = df if before is None else df.where(F.col("batch_id") < before)
-    newest = scoped.select(F.max("batch_id")).scalar()
-    return scoped.where(F.col("batch_id") == newest).dropDuplicates()
