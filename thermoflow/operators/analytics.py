@@ -9,6 +9,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from thermoflow.functions import json as J
 from thermoflow.functions import timefmt
@@ -287,7 +288,7 @@ def approx_heavy_sensors(readings: DataFrame, share: float = 0.0075) -> DataFram
     return counts.where(F.col("approx_count") >= F.lit(share) * total)
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(T.StringType())
 def canonical_sensor_id(ids: pd.Series) -> pd.Series:
     """NFC form, surrounding white space removed, lower-cased."""
     return ids.map(
