@@ -21,6 +21,7 @@ from thermoflow.operators import views as V
 from thermoflow.operators import watermark as WM
 from thermoflow.operators import windows as W
 from thermoflow.sources import tables as S
+from thermoflow.session import work_folder
 from thermoflow.sources.tables import distinct_records
 from thermoflow.operators.windows import duration_seconds
 
@@ -212,6 +213,32 @@ def archive_missing_readings(spark: SparkSession, base: str) -> DataFrame:
                                        S.archive_files(spark, base))
 
 
+def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
+    folder = work_folder(spark, "compacted-archive")
+    table, _ = AR.compact_archive(S.archive_files(spark, base), folder)
+    return spark.read.parquet(table).select(*AR.COMPACTED_COLUMNS)
+
+
+def history_read(spark: SparkSession, base: str,
+                 sensors: tuple[str, ...] = ("sensor-000001", "probe1"),
+                 start: str = "2025-02-05T00:00:00Z", end: str = "2025-02-07T00:00:00Z") -> DataFrame:
+    folder = work_folder(spark, "compacted-archive")
+    table, _ = AR.compact_archive(S.archive_files(spark, base), folder)
+    return AR.read_history(spark, table, list(sensors), start, end)
+
+
+def archive_merge(spark: SparkSession, base: str) -> DataFrame:
+    merged = AR.archive_merge(S.archive_files(spark, base), latest_reading_per_key(spark, base))
+    path = AR.write_merged(merged, work_folder(spark, "merged-archive"))
+    return spark.read.parquet(path)
+
+
+def reading_backfill_replay(spark: SparkSession, base: str) -> DataFrame:
+    compacted = AR.archive_compaction(S.archive_files(spark, base))
+    path = AR.write_replay(AR.backfill_replay(compacted), work_folder(spark, "replay"))
+    return spark.read.parquet(path)
+
+
 def alert_history_read(spark: SparkSession, base: str, start: str = "2025-02-05T00:00:00Z",
                        end: str = "2025-02-07T00:00:00Z") -> DataFrame:
     return AR.alert_history(S.archive_files(spark, base), start, end)
