@@ -313,3 +313,33 @@ def anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
 
 def custom_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     return RU.custom_threshold_alerts(decoded_readings(spark, base), S.alert_rules(spark, base))
+
+
+# ------------------------------------------------ independent SQL statements
+# DuckDB statements of what some queries return, over views named after the
+# tables.  Tests compare the Spark queries with them.
+
+INGEST_RATE_SQL = """
+SELECT time_bucket(INTERVAL 1 MINUTE, ingest_time) AS minute_start,
+       count(*) AS n_records,
+       coalesce(sum(octet_length(value)), 0) AS n_bytes,
+       count(DISTINCT msg_partition) AS n_partitions
+FROM (SELECT DISTINCT msg_partition, msg_offset, ingest_time, value FROM reading_messages)
+GROUP BY 1
+"""
+
+DUPLICATE_ALERT_REPORT_SQL = """
+SELECT value, count(*) AS n_records, min(ingest_time) AS first_ingest,
+       max(ingest_time) AS last_ingest
+FROM (SELECT DISTINCT msg_partition, msg_offset, ingest_time, value FROM alert_messages)
+WHERE value IS NOT NULL AND octet_length(value) > 0
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+LIST_SENSORS_SQL = """
+SELECT split_part(path, '/', 3) AS sensor_id, count(*) AS n_files
+FROM archive_files
+WHERE starts_with(path, '/temperature_data/')
+GROUP BY 1
+"""
