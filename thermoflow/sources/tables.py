@@ -38,16 +38,31 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
+def spread(df: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has task slots.
+
+    A table stored as a few large row groups is read by a few tasks, and
+    JSON decoding would then run on a few cores.  Such a scan is
+    hash-partitioned on ``keys`` (the record key, so the deduplication that
+    follows reuses the partitioning instead of shuffling again).  A scan
+    that already has enough splits, as any large table has, is left alone.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots, *keys)
+
+
 def reading_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, READING_TOPIC)
+    return spread(read_table(spark, base, READING_TOPIC), RECORD_KEY)
 
 
 def alert_messages(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, ALERT_TOPIC)
+    return spread(read_table(spark, base, ALERT_TOPIC), RECORD_KEY)
 
 
 def archive_files(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, ARCHIVE_FILES)
+    return spread(read_table(spark, base, ARCHIVE_FILES), ("path",))
 
 
 def alert_rules(spark: SparkSession, base: str) -> DataFrame:
@@ -55,10 +70,15 @@ def alert_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per topic record; landing copies are identical, so any copy
-    may stand for the record.  Call it after projecting to the columns that
-    are needed, so the shuffle carries as little as possible."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    """One row per topic record.
+
+    Landing copies are identical in every column, so removing duplicate
+    rows is removing copies.  Grouping on every column is a plain hash
+    aggregate (no sort, unlike keeping the first of each key), and a scan
+    already hash-partitioned on the record key satisfies it without another
+    shuffle.  Call it after projecting to the columns that are needed.
+    """
+    return df.distinct()
 
 
 def value_text(df: DataFrame, name: str = "value") -> DataFrame:
