@@ -122,3 +122,13 @@ def test_severity_counts_count_records_once(spark):
     _drain(jobs.start_severity_counts(topic.stream(), f"{out}/c", f"{out}/cp", available_now=True))
     got = {(r.sensor_id, r.severity): r.n_readings for r in jobs.read_severity_counts(spark, f"{out}/c").collect()}
     assert got == {("a", "CRITICAL"): 2, ("a", "NORMAL"): 1}
+
+
+def test_backlog_drained_in_one_run_judges_late_rows_like_a_live_stream(spark):
+    topic = Topic(spark, "stream-backlog")
+    out = work_folder(spark, "stream-backlog-out")
+    for rows in STEPS:
+        topic.add(rows)
+    _drain(jobs.start_window_job(topic.stream(), f"{out}/window", f"{out}/cw", available_now=True))
+    stats = jobs.read_window_stats(spark, f"{out}/window").collect()
+    assert [(r.sensor_id, r.n_rows, r.avg_temp) for r in stats] == [("a", 3, 85.0)]

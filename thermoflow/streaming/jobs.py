@@ -43,6 +43,8 @@ from thermoflow.streaming import sinks
 # record this long after the newest append time seen.
 COPY_HORIZON = "1 day"
 
+SINGLE_WATERMARK_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
+
 
 def _start(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
            available_now: bool, name: str | None = None, mode: str = "append") -> StreamingQuery:
@@ -109,7 +111,22 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, output, batch_id)
 
-    return _start(published, write, checkpoint, available_now, "window_alerts")
+    # Late rows must be judged by the watermark the previous batch left, as
+    # in a stream that keeps up.  Spark's chained-operator mode judges them
+    # against the watermark of the batch before that whenever it drains a
+    # backlog without an idle batch in between; single-watermark mode makes
+    # both stateful steps filter and evict with the same, current watermark.
+    # A streaming query keeps the settings it started with.
+    spark = messages.sparkSession
+    old = spark.conf.get(SINGLE_WATERMARK_KEY, None)
+    spark.conf.set(SINGLE_WATERMARK_KEY, "false")
+    try:
+        return _start(published, write, checkpoint, available_now, "window_alerts")
+    finally:
+        if old is None:
+            spark.conf.unset(SINGLE_WATERMARK_KEY)
+        else:
+            spark.conf.set(SINGLE_WATERMARK_KEY, old)
 
 
 def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
