@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators import views as V
 from thermoflow.session import work_folder
 from thermoflow.sources.tables import MESSAGE_SCHEMA
-from thermoflow.streaming import jobs
+from thermoflow.streaming import jobs, sinks
 from thermoflow.streaming.sources import MessageSource, read_messages
 
 T = 1704067200
@@ -129,6 +129,10 @@ def test_backlog_drained_in_one_run_judges_late_rows_like_a_live_stream(spark):
     out = work_folder(spark, "stream-backlog-out")
     for rows in STEPS:
         topic.add(rows)
-    _drain(jobs.start_window_job(topic.stream(), f"{out}/window", f"{out}/cw", available_now=True))
+    sink = sinks.AlertSink("text", f"{out}/topic")
+    _drain(jobs.start_window_job(topic.stream(), f"{out}/window", f"{out}/cw", available_now=True,
+                                 publish=sink))
     stats = jobs.read_window_stats(spark, f"{out}/window").collect()
     assert [(r.sensor_id, r.n_rows, r.avg_temp) for r in stats] == [("a", 3, 85.0)]
+    published = [json.loads(r.value) for r in spark.read.text(f"{out}/topic").collect()]
+    assert [m["sensor_id"] for m in published] == ["a"] and published[0]["avg_temp"] == 85.0

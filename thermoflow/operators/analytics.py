@@ -196,10 +196,11 @@ def ingest_lag_stats(readings: DataFrame) -> DataFrame:
 def alert_latency_stats(normalized: DataFrame) -> DataFrame:
     """Per alert type and UTC hour of landing: latency from the event (or
     window end) to the topic, nearest-rank percentiles and maximum."""
-    due_ms = F.when(F.col("alert_type") == "windowed", F.col("timestamp") + 300_000).otherwise(
-        F.col("timestamp")
-    )
-    latency = (F.floor(F.unix_micros("ingest_time") / 1000) - due_ms) / 1000
+    due_ms = F.when(
+        F.col("alert_type") == "windowed", F.try_add(F.col("timestamp"), F.lit(300_000))
+    ).otherwise(F.col("timestamp"))
+    ingest_ms = F.floor(F.unix_micros("ingest_time") / 1000)
+    latency = F.try_subtract(ingest_ms, due_ms) / 1000
     base = normalized.select(
         "alert_type",
         timefmt.hour_start(F.col("ingest_time")).alias("hour_start"),
@@ -316,8 +317,11 @@ def sensor_id_variants(readings: DataFrame) -> DataFrame:
 
 def hourly_alert_counts(normalized: DataFrame) -> DataFrame:
     """Alerts and distinct alerting sensors per UTC hour and type."""
-    hour = F.timestamp_micros(
-        (F.col("timestamp") - F.pmod(F.col("timestamp"), F.lit(3_600_000))) * 1000
+    # Times beyond the TIMESTAMP range (years 1 to 9999) have no hour.
+    ms = F.col("timestamp")
+    in_range = ms.between(-62135596800000, 253402300799999)
+    hour = F.when(
+        in_range, F.timestamp_micros((ms - F.pmod(ms, F.lit(3_600_000))) * 1000)
     )
     return normalized.groupBy(hour.alias("hour_start"), "alert_type").agg(
         F.count(F.lit(1)).alias("n_alerts"),

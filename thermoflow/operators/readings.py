@@ -120,6 +120,26 @@ def instant_alerts(classified: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
     )
 
 
+def encode_readings(readings: DataFrame) -> DataFrame:
+    """Readings as wire messages (``value``: compact JSON with timestamp,
+    sensor_id and temperature in that order; null fields left out, NaN
+    written bare), for replaying or backfilling the reading topic."""
+    s = F.struct(
+        F.col("event_timestamp").alias("timestamp"), F.col("sensor_id"), F.col("temperature")
+    )
+    value = F.regexp_replace(
+        F.to_json(s), r'"temperature":"(NaN|Infinity|-Infinity)"', '"temperature":$1'
+    )
+    return readings.withColumn("value", value)
+
+
+def retain_recent(readings: DataFrame, as_of: Column, horizon_seconds: int = 3600) -> DataFrame:
+    """Rows the topic's retention still holds at ``as_of``: broker append
+    time within ``[as_of - horizon, as_of]``, whatever the payload."""
+    lower = as_of - F.make_dt_interval(secs=F.lit(horizon_seconds))
+    return readings.where((F.col("ingest_time") >= lower) & (F.col("ingest_time") <= as_of))
+
+
 def reading_reject_reason(df: DataFrame) -> Column:
     """First reason a decoded record cannot serve as a complete reading."""
     return (

@@ -99,8 +99,7 @@ def retain_recent(spark: SparkSession, base: str, as_of: str | None = None,
     messages = S.reading_messages(spark, base)
     decoded = R.decode_readings(messages)
     bound = F.to_timestamp(F.lit(as_of)) if as_of else greatest_ingest_time(messages)
-    lower = bound - F.make_dt_interval(secs=F.lit(duration_seconds(horizon)))
-    return decoded.where((F.col("ingest_time") >= lower) & (F.col("ingest_time") <= bound))
+    return R.retain_recent(decoded, bound, duration_seconds(horizon))
 
 
 def latest_reading_per_key(spark: SparkSession, base: str) -> DataFrame:

@@ -98,10 +98,12 @@ def window_stats_stream(classified: DataFrame, rules: AlertRules = DEFAULT_RULES
 
 
 def start_window_job(messages: DataFrame, output: str, checkpoint: str,
-                     rules: AlertRules = DEFAULT_RULES, available_now: bool = False) -> StreamingQuery:
+                     rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
+                     publish: sinks.AlertSink | None = None) -> StreamingQuery:
     """Emitted windows to ``output``: their statistics and, for windows that
     break the rules, the alert message published for them in ``value``
-    (null otherwise).  One append per micro-batch."""
+    (null otherwise).  One append per micro-batch; with ``publish`` the
+    messages also go to the alert topic or folder."""
     stats = window_stats_stream(classified_stream(messages, rules), rules)
     alerting = W.alert_condition(rules)
     published = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
@@ -110,6 +112,8 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, output, batch_id)
+        if publish is not None:
+            sinks.publish_alerts(spark.read.parquet(f"{output}/batch_id={batch_id}"), publish, batch_id)
 
     # Late rows must be judged by the watermark the previous batch left, as
     # in a stream that keeps up.  Spark's chained-operator mode judges them
@@ -130,14 +134,19 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
 
 
 def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
-                      rules: AlertRules = DEFAULT_RULES, available_now: bool = False) -> StreamingQuery:
-    """Instant alerts, encoded as topic messages, to ``output/alerts``.
-    No event-time watermark: late readings still alert."""
+                      rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
+                      publish: sinks.AlertSink | None = None) -> StreamingQuery:
+    """Instant alerts, encoded as topic messages, to ``output/alerts`` (and
+    to ``publish`` when given).  No event-time watermark: late readings
+    still alert."""
     classified = without_copies(classified_stream(messages, rules))
     alerts = W.to_feed_shape(R.instant_alerts(classified, rules))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(_published(batch), f"{output}/alerts", batch_id)
+        if publish is not None:
+            written = batch.sparkSession.read.parquet(f"{output}/alerts/batch_id={batch_id}")
+            sinks.publish_alerts(written, publish, batch_id)
 
     return _start(alerts, write, checkpoint, available_now, "instant_alerts")
 

@@ -10,6 +10,8 @@ partition folder, reading one version prunes every other one.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -76,3 +78,29 @@ def first_emission(df: DataFrame, key: list[str]) -> DataFrame:
         .agg(F.min_by(F.struct(*rest), "batch_id").alias("_r"))
         .select(*key, *[F.col("_r")[c].alias(c) for c in rest])
     )
+
+
+@dataclass(frozen=True)
+class AlertSink:
+    """Where published alert messages go: a Kafka topic (``options`` with
+    ``kafka.bootstrap.servers``) or a folder in a file format."""
+
+    format: str
+    location: str
+    options: dict[str, str] = field(default_factory=dict)
+
+
+def publish_alerts(alerts: DataFrame, sink: AlertSink, batch_id: int) -> None:
+    """Publish one micro-batch of alert messages (column ``value``).
+
+    Kafka gets unkeyed messages (at least once; consumers key them on
+    content).  A folder gets a batch-stamped append (exactly once through
+    the readers here).
+    """
+    messages = alerts.where(F.col("value").isNotNull()).select("value")
+    if sink.format == "kafka":
+        messages.write.format("kafka").options(**sink.options).option("topic", sink.location).save()
+        return
+    messages.write.mode("append").format(sink.format).options(**sink.options).save(
+        f"{sink.location}/batch_id={batch_id}"
+    )
