@@ -231,7 +231,10 @@ def schema_drift_report(decoded: DataFrame) -> DataFrame:
     """Top-level payload keys producers send, with how many records and
     sensors use them; keys outside the reading schema are flagged."""
     text = J.payload_text(F.col("value"))
-    keys = F.array_distinct(F.json_object_keys(text))
+    # json_object_keys rejects bare NaN / Infinity tokens, which producers
+    # send; only the key structure is read, so they are replaced by null.
+    finite = F.regexp_replace(text, r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,}\]])", "$1null$3")
+    keys = F.array_distinct(F.json_object_keys(finite))
     exploded = decoded.where(F.col("decodable")).select(
         F.explode(keys).alias("key_name"), "sensor_id", "ingest_time"
     )
