@@ -70,15 +70,16 @@ def alert_rules(spark: SparkSession, base: str) -> DataFrame:
 
 
 def distinct_records(df: DataFrame) -> DataFrame:
-    """One row per topic record.
-
-    Landing copies are identical in every column, so removing duplicate
-    rows is removing copies.  Grouping on every column is a plain hash
-    aggregate (no sort, unlike keeping the first of each key), and a scan
-    already hash-partitioned on the record key satisfies it without another
-    shuffle.  Call it after projecting to the columns that are needed.
+    """One row per topic record (named by ``msg_partition, msg_offset``).
+
+    Landing copies are identical, so any copy may stand for the record.
+    Keeping one row per record key makes the other columns aggregate
+    results, so filters on decoded fields stay above this step instead of
+    being pushed below it (which would decode every payload twice).  A scan
+    already hash-partitioned on the record key needs no further shuffle.
+    Call it after projecting to the columns that are needed.
     """
-    return df.distinct()
+    return df.dropDuplicates(list(RECORD_KEY))
 
 
 def value_text(df: DataFrame, name: str = "value") -> DataFrame:
