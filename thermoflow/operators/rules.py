@@ -37,10 +37,10 @@ def rule_intervals(rules: DataFrame) -> DataFrame:
     return winners.withColumn("valid_to", nxt)
 
 
-def _bounded(df: DataFrame) -> DataFrame:
-    """Broadcast a rules-derived table once its size is checked."""
-    n = df.count()
-    if n > MAX_BROADCAST_RULES:
+def _bounded(df: DataFrame, n_rules: int) -> DataFrame:
+    """Broadcast a table derived from the rules (it has at most one row per
+    rule) when the rules table is within the broadcast bound."""
+    if n_rules > MAX_BROADCAST_RULES:
         return df
     return F.broadcast(df)
 
@@ -55,12 +55,12 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
-def with_rule(readings: DataFrame, intervals: DataFrame) -> DataFrame:
+def with_rule(readings: DataFrame, intervals: DataFrame, n_rules: int) -> DataFrame:
     """Attach each reading's rule (sensor rule in force, else the default in
     force) and the default in force at its event time.  Readings without
     any rule drop out."""
-    specific = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNotNull()), "s_"))
-    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"))
+    specific = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNotNull()), "s_"), n_rules)
+    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"), n_rules)
     t = F.col("event_time")
     joined = readings.join(
         specific, (F.col("sensor_id") == F.col("s_sensor_id")) & _in_force(t, "s_"), "left"
@@ -99,8 +99,9 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     rule's thresholds; a null threshold inherits from the default in force
     at the window start, and one still null is never exceeded.
     """
+    n_rules = rules.count()
     intervals = rule_intervals(rules)
-    graded = with_rule(readings.where(F.col("event_time").isNotNull()), intervals).withColumn(
+    graded = with_rule(readings.where(F.col("event_time").isNotNull()), intervals, n_rules).withColumn(
         "severity", rule_severity()
     )
     alerting = F.col("severity").isin("CRITICAL", "HIGH")
@@ -126,7 +127,7 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
             }
         )
     )
-    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"))
+    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"), n_rules)
     windows = windows.join(default, _in_force(F.col("window_start"), "d_"), "left")
     mean_t = F.coalesce(F.col("_mean_own"), F.col("d_mean_above"))
     ratio_t = F.coalesce(F.col("_ratio_own"), F.col("d_ratio_above"))

@@ -77,7 +77,9 @@ def distinct_records(df: DataFrame) -> DataFrame:
     results, so filters on decoded fields stay above this step instead of
     being pushed below it (which would decode every payload twice).  A scan
     already hash-partitioned on the record key needs no further shuffle.
-    Call it after projecting to the columns that are needed.
+    Call it after projecting to the columns that are needed (typically the
+    decoded fields), so the shuffle on the record key moves small typed
+    rows.
     """
     return df.dropDuplicates(list(RECORD_KEY))
 
