@@ -157,13 +157,14 @@ def nearest_rank(x: Column, p: float, n: Column) -> Column:
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
-                      ps: dict[str, float]) -> DataFrame:
+                      ps: dict[str, float], extra: tuple[Column, ...] = ()) -> DataFrame:
     """Nearest-rank percentiles (the k-th smallest value, k = ceil(p n))
     per group, plus the group's row count and maximum.
 
     Exact: rows are ranked with ``row_number`` inside their group (sorted
     with spilling, so a large group is slow, not fatal), then the ranked
-    rows are reduced with ``max_by``-free conditional aggregates.
+    rows are reduced with conditional aggregates; ``extra`` aggregates are
+    computed in the same pass.
     """
     w = Window.partitionBy(*group).orderBy(F.col(value).asc())
     ranked = df.select(*group, value).withColumn("_rn", F.row_number().over(w)).withColumn(
@@ -173,7 +174,7 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
     for name, p in ps.items():
         aggs.append(F.max(F.when(nearest_rank(F.col("_rn"), p, F.col("_n")), F.col(value))).alias(name))
     aggs.append(F.max(value).alias("max"))
-    return ranked.groupBy(*group).agg(*aggs)
+    return ranked.groupBy(*group).agg(*aggs, *extra)
 
 
 def ingest_lag_stats(readings: DataFrame) -> DataFrame:
@@ -182,12 +183,12 @@ def ingest_lag_stats(readings: DataFrame) -> DataFrame:
     base = readings.where(F.col("event_time").isNotNull()).select(
         timefmt.hour_start(F.col("ingest_time")).alias("hour_start"), lag.alias("lag")
     )
-    pct = exact_percentiles(base, ["hour_start"], "lag", {"p50_lag": 0.5, "p95_lag": 0.95})
-    counts = base.groupBy("hour_start").agg(
-        F.count_if(F.col("lag") > 600).alias("n_late"),
-        F.count_if(F.col("lag") < 0).alias("n_ahead"),
+    pct = exact_percentiles(
+        base, ["hour_start"], "lag", {"p50_lag": 0.5, "p95_lag": 0.95},
+        extra=(F.count_if(F.col("lag") > 600).alias("n_late"),
+               F.count_if(F.col("lag") < 0).alias("n_ahead")),
     )
-    return pct.join(counts, "hour_start").select(
+    return pct.select(
         "hour_start", "n_rows", "p50_lag", "p95_lag", F.col("max").alias("max_lag"),
         "n_late", "n_ahead",
     )
