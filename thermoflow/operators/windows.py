@@ -213,13 +213,12 @@ def closed_window_alerts(classified: DataFrame, rules: AlertRules = DEFAULT_RULE
     ``window_end <= max(event_time) - watermark``.  Equals the streaming
     result when rows arrive in event-time order."""
     delay = duration_seconds(rules.watermark)
-    bound = classified.agg(F.max("event_time").alias("_max_event"))
+    # The final watermark is one value: a scalar subquery, not a join.
+    max_event = classified.select(F.max("event_time")).scalar()
     alerts = windowed_alerts(window_stats(classified, rules), rules)
-    return (
-        alerts.crossJoin(F.broadcast(bound))
-        .where(F.col("window_end") <= F.col("_max_event") - F.make_dt_interval(secs=F.lit(delay)))
-        .select(*WINDOWED_COLUMNS)
-    )
+    return alerts.where(
+        F.col("window_end") <= max_event - F.make_dt_interval(secs=F.lit(delay))
+    ).select(*WINDOWED_COLUMNS)
 
 
 __all__ = [
