@@ -101,3 +101,22 @@ def test_snapshot_arrays_are_ordered(spark, sf001):
     recent = batch.recent_readings(spark, sf001).orderBy("position").collect()
     assert [x.timestamp for x in snap.temperature] == [r.timestamp for r in recent]
     assert len(snap.alerts) == batch.recent_alerts(spark, sf001).count()
+
+
+def test_sensor_status_board(spark):
+    rows = [(0, 1, T, "a", 95.0), (0, 2, T + 10, "a", 20.0), (0, 3, T - 7200, "b", 99.0)]
+    df = spark.createDataFrame([(p, o, None, ts, sid, t) for p, o, ts, sid, t in rows], READING)
+    df = df.withColumns({
+        "ingest_time": F.timestamp_seconds(F.col("event_timestamp")),
+        "event_time": F.timestamp_seconds("event_timestamp"),
+    })
+    from thermoflow.operators.readings import classify_severity
+    from thermoflow.operators.windows import window_stats, windowed_alerts
+
+    classified = classify_severity(df)
+    board = {r.sensor_id: r for r in V.sensor_status_board(
+        classified, windowed_alerts(window_stats(classified)), F.timestamp_seconds(F.lit(T + 100))).collect()}
+    a, b = board["a"], board["b"]
+    assert (a.last_temperature, a.last_severity, a.silent_seconds, a.n_recent_alerts) == (20.0, "NORMAL", 90, 1)
+    assert int(a.last_alert_window.timestamp()) == T
+    assert (b.last_severity, b.n_recent_alerts, b.silent_seconds) == ("CRITICAL", 0, 7300)

@@ -196,6 +196,13 @@ def feed_health(spark: SparkSession, base: str, as_of: str | None = None) -> Dat
     return V.feed_health(recent_readings(spark, base), recent_alerts(spark, base), bound)
 
 
+def sensor_status_board(spark: SparkSession, base: str, as_of: str | None = None) -> DataFrame:
+    messages = S.reading_messages(spark, base)
+    bound = F.to_timestamp(F.lit(as_of)) if as_of else greatest_ingest_time(messages)
+    classified = R.classify_severity(R.decode_readings(messages))
+    return V.sensor_status_board(classified, W.windowed_alerts(W.window_stats(classified)), bound)
+
+
 # ------------------------------------------------------------------- archive
 
 
