@@ -1,5 +1,5 @@
 """Plain-Python statements of the decoding and alerting rules, used as
-brute-force references in the tests."""
+brute-force checks in the tests."""
 
 from __future__ import annotations
 

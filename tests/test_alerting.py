@@ -72,7 +72,7 @@ def test_window_rules(spark):
     assert len(edge) == 2
 
 
-def _reference_windows(path):
+def _plain_python_windows(path):
     """Window statistics of the distinct records, in plain Python."""
     raw = duckdb.connect().execute(
         f"select distinct msg_partition, msg_offset, value from '{path}'"
@@ -97,8 +97,8 @@ def _reference_windows(path):
     return out
 
 
-def test_window_stats_match_reference(spark, sf01):
-    expected = _reference_windows(f"{sf01}/reading_messages.parquet")
+def test_window_stats_match_plain_python(spark, sf01):
+    expected = _plain_python_windows(f"{sf01}/reading_messages.parquet")
     got = window_stats(classify_severity(decode_readings(reading_messages(spark, sf01)))).collect()
     assert len(got) == len(expected)
     for r in got:

@@ -76,7 +76,7 @@ def _raw(path):
     ).fetchall()
 
 
-def test_readings_match_reference_on_odd_rows(spark, odd):
+def test_readings_match_plain_python_on_odd_rows(spark, odd):
     got = {
         (r.msg_partition, r.msg_offset): (r.event_timestamp, r.sensor_id, r.temperature)
         for r in decode_readings(reading_messages(spark, odd)).collect()
@@ -88,7 +88,7 @@ def test_readings_match_reference_on_odd_rows(spark, odd):
         assert all(same(a, b) for a, b in zip(got[(p, o)], exp)), (p, o, v, got[(p, o)])
 
 
-def test_alerts_match_reference_on_odd_rows(spark, odd):
+def test_alerts_match_plain_python_on_odd_rows(spark, odd):
     rows = {(r.msg_partition, r.msg_offset): r for r in decode_alerts(alert_messages(spark, odd)).collect()}
     for p, o, v in _raw(f"{odd}/alert_messages.parquet"):
         d = as_object(v)

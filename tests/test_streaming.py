@@ -14,7 +14,8 @@ from thermoflow.streaming.sources import MessageSource, read_messages
 
 T = 1704067200
 
-# Watermark steps: rows (seconds after T, sensor, temperature) per batch.
+# Watermark steps made up for the test: rows (seconds after T, sensor,
+# temperature) per batch.
 STEPS = [
     [(0, "a", 85.0), (60, "a", 75.0)],
     [(899, "b", 20.0)],
