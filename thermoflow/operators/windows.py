@@ -14,7 +14,13 @@ from pyspark.sql import functions as F
 
 from thermoflow.functions import timefmt
 from thermoflow.functions.numeric import reproducible_mean
-from thermoflow.operators.readings import INSTANT_COLUMNS, instant_alerts, is_alerting
+from thermoflow.operators.readings import (
+    INSTANT_COLUMNS,
+    MAX_EPOCH_SECONDS,
+    MIN_EPOCH_SECONDS,
+    instant_alerts,
+    is_alerting,
+)
 from thermoflow.rules import DEFAULT_RULES, AlertRules
 
 WINDOW_STAT_COLUMNS = (
@@ -48,7 +54,15 @@ def window_aggregates(rules: AlertRules = DEFAULT_RULES) -> list[Column]:
 
 
 def _event_seconds(df: DataFrame) -> Column:
-    return F.unix_seconds(F.col("event_time"))
+    # Epoch seconds straight from the payload field; with the range test
+    # below this equals unix_seconds(event_time), and it lets a query that
+    # also lists instant alerts read the same decoded columns in both
+    # branches, so Spark shares one shuffle of the decoded records.
+    return F.col("event_timestamp")
+
+
+def _has_event_time() -> Column:
+    return F.col("event_timestamp").between(MIN_EPOCH_SECONDS, MAX_EPOCH_SECONDS)
 
 
 def window_stats(classified: DataFrame, rules: AlertRules = DEFAULT_RULES,
@@ -62,7 +76,7 @@ def window_stats(classified: DataFrame, rules: AlertRules = DEFAULT_RULES,
     sec = _event_seconds(classified)
     start = sec - F.pmod(sec, F.lit(size_s))
     return (
-        classified.where(F.col("event_time").isNotNull())
+        classified.where(_has_event_time())
         .withColumn("_ws", start)
         .groupBy("_ws", "sensor_id")
         .agg(*window_aggregates(rules))
@@ -85,7 +99,7 @@ def sliding_stats(classified: DataFrame, size: str = "5 minutes", slide: str = "
     per_row = -(-size_s // slide_s)
     sec = _event_seconds(classified)
     last_start = sec - F.pmod(sec, F.lit(slide_s))
-    starts = classified.where(F.col("event_time").isNotNull()).withColumn(
+    starts = classified.where(_has_event_time()).withColumn(
         "_ws",
         F.explode(
             F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)),
