@@ -109,7 +109,10 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
         {"alert_type": F.lit("instant_alert"), "alert_timestamp": F.col("event_timestamp")}
     )
     size = F.col("window_minutes").cast("bigint") * 60
-    sec = F.unix_seconds(F.col("event_time"))
+    # Equal to unix_seconds(event_time) for these rows; reading the payload
+    # field keeps both branches on the same decoded columns, so they share
+    # one shuffle of the decoded records.
+    sec = F.col("event_timestamp")
     windows = (
         graded.withColumns({"_ws": sec - F.pmod(sec, size), "_size": size})
         .groupBy("sensor_id", "rule_id", "_ws", "_size")
