@@ -1,14 +1,12 @@
 """Brute-force statements of rule-driven and archive queries, compared on
 the real tables."""
 
-import json
 import math
 import re
 from collections import defaultdict
 from fractions import Fraction
 
 import duckdb
-from pyspark.sql import functions as F
 
 from tests.pyref import as_object, decode_reading, json_int, json_num, json_str_or_int, same
 from thermoflow.plans import batch

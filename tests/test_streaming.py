@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from thermoflow.operators import views as V
 from thermoflow.session import work_folder
-from thermoflow.sources.tables import MESSAGE_SCHEMA
 from thermoflow.streaming import jobs, sinks
 from thermoflow.streaming.sources import MessageSource, read_messages
 

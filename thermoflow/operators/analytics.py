@@ -18,11 +18,6 @@ from thermoflow.operators.readings import READING_KEYS
 from thermoflow.sources.tables import RECORD_KEY
 
 
-def _nan_first_max(x: Column) -> Column:
-    # Spark orders NaN above every number, as the reports require.
-    return F.max(x)
-
-
 def sensor_daily_summary(classified: DataFrame) -> DataFrame:
     """Per sensor and UTC event date: counts, extremes (NaN above every
     number), mean and severity mix."""
@@ -34,8 +29,9 @@ def sensor_daily_summary(classified: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("n_readings"),
             F.count_if(t.isNull()).alias("n_null_temp"),
+            # Spark orders NaN above every number, as the summary requires.
             F.min(t).alias("min_temp"),
-            _nan_first_max(t).alias("max_temp"),
+            F.max(t).alias("max_temp"),
             reproducible_mean(t).alias("avg_temp"),
             F.count_if(sev == "MEDIUM").alias("n_medium"),
             F.count_if(sev == "HIGH").alias("n_high"),
