@@ -138,3 +138,21 @@ def test_reconciliation_statuses(spark, sf01):
         assert (r.published_avg is None) == (r.status == "computed_only") or r.status == "both"
     n_computed = batch.windowed_alerts(spark, sf01).where(F.col("sensor_id").isNotNull()).count()
     assert statuses["both"] + statuses["computed_only"] == n_computed
+
+
+def test_latency_percentiles_nearest_rank(spark, sf01):
+    groups = defaultdict(list)
+    for r in batch.normalize_alerts(spark, sf01).collect():
+        due = r.timestamp + (300_000 if r.alert_type == "windowed" else 0)
+        ingest_ms = int(r.ingest_time.timestamp() * 1_000_000) // 1000
+        hour = r.ingest_time.replace(minute=0, second=0, microsecond=0)
+        groups[(r.alert_type, hour)].append((ingest_ms - due) / 1000)
+    got = {(r.alert_type, r.hour_start): r for r in batch.alert_latency_stats(spark, sf01).collect()}
+    assert len(got) == len(groups)
+    for key, lat in groups.items():
+        lat.sort()
+        r = got[key]
+        assert r.n_alerts == len(lat)
+        assert math.isclose(r.p50_latency, lat[math.ceil(0.5 * len(lat)) - 1], abs_tol=1e-6)
+        assert math.isclose(r.p95_latency, lat[math.ceil(0.95 * len(lat)) - 1], abs_tol=1e-6)
+        assert math.isclose(r.max_latency, lat[-1], abs_tol=1e-6)

@@ -15,6 +15,7 @@ from thermoflow.functions import json as J
 from thermoflow.functions import timefmt
 from thermoflow.functions.numeric import reproducible_mean
 from thermoflow.operators.readings import READING_KEYS
+from thermoflow.session import checkpoint_root
 from thermoflow.sources.tables import RECORD_KEY
 
 
@@ -152,25 +153,57 @@ def nearest_rank(x: Column, p: float, n: Column) -> Column:
     return x == F.ceil(F.lit(p) * n)
 
 
+def rank_within_groups(df: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Add ``_rank``, 1 to n within each group in ascending ``value``, without
+    gathering a group in one task.
+
+    A global sort range-partitions the rows on (group, value), so a large
+    group is split across many tasks.  The sorted rows are checkpointed (so
+    partition boundaries stay fixed); per (partition, group) the row count
+    becomes an offset with a running sum over those small per-partition
+    rows, and a row's rank is its group's offset in its partition plus its
+    position inside that partition.
+    """
+    checkpoint_root(df.sparkSession)
+    ordered = (
+        df.orderBy(*[F.col(g) for g in group], F.col(value))
+        .withColumn("_pid", F.spark_partition_id())
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint()
+    )
+    per_part = ordered.groupBy("_pid", *group).agg(
+        F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first")
+    )
+    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
+    return ordered.join(offsets, ["_pid", *group]).withColumn(
+        "_rank", F.col("_before") + F.col("_mid") - F.col("_first") + 1
+    ).drop("_pid", "_mid", "_c", "_first", "_before")
+
+
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
                       ps: dict[str, float], extra: tuple[Column, ...] = ()) -> DataFrame:
     """Nearest-rank percentiles (the k-th smallest value, k = ceil(p n))
-    per group, plus the group's row count and maximum.
+    per group, plus the group's row count, maximum and ``extra`` aggregates.
 
-    Exact: rows are ranked with ``row_number`` inside their group (sorted
-    with spilling, so a large group is slow, not fatal), then the ranked
-    rows are reduced with conditional aggregates; ``extra`` aggregates are
-    computed in the same pass.
+    Counts come from an algebraic aggregate; ranks from
+    ``rank_within_groups``, so a group holding a large share of the rows
+    is ranked by many tasks.  The picked rows (a few per group) are reduced
+    with conditional aggregates.
     """
-    w = Window.partitionBy(*group).orderBy(F.col(value).asc())
-    ranked = df.select(*group, value).withColumn("_rn", F.row_number().over(w)).withColumn(
-        "_n", F.count(F.lit(1)).over(Window.partitionBy(*group))
-    )
-    aggs = [F.max("_n").cast("bigint").alias("n_rows")]
-    for name, p in ps.items():
-        aggs.append(F.max(F.when(nearest_rank(F.col("_rn"), p, F.col("_n")), F.col(value))).alias(name))
-    aggs.append(F.max(value).alias("max"))
-    return ranked.groupBy(*group).agg(*aggs, *extra)
+    stats = df.groupBy(*group).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.max(value).alias("max"), *extra
+    )
+    ranked = rank_within_groups(df.select(*group, value), group, value).join(
+        stats.select(*group, "n_rows"), group
+    )
+    picks = ranked.groupBy(*group).agg(
+        *[
+            F.max(F.when(nearest_rank(F.col("_rank"), p, F.col("n_rows")), F.col(value))).alias(name)
+            for name, p in ps.items()
+        ]
+    )
+    return stats.join(picks, group)
 
 
 def ingest_lag_stats(readings: DataFrame) -> DataFrame:
