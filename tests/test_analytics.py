@@ -156,3 +156,28 @@ def test_latency_percentiles_nearest_rank(spark, sf01):
         assert math.isclose(r.p50_latency, lat[math.ceil(0.5 * len(lat)) - 1], abs_tol=1e-6)
         assert math.isclose(r.p95_latency, lat[math.ceil(0.95 * len(lat)) - 1], abs_tol=1e-6)
         assert math.isclose(r.max_latency, lat[-1], abs_tol=1e-6)
+
+
+def test_retention_and_last_seen(spark, sf01):
+    decoded = batch.decoded_readings(spark, sf01).collect()
+    as_of = max(r.ingest_time for r in decoded)
+    from datetime import timedelta
+
+    kept = {(r.msg_partition, r.msg_offset) for r in decoded
+            if as_of - timedelta(hours=1) <= r.ingest_time <= as_of}
+    got = {(r.msg_partition, r.msg_offset) for r in batch.retain_recent(spark, sf01).collect()}
+    assert got == kept
+    seen = defaultdict(list)
+    for r in decoded:
+        if r.sensor_id is not None:
+            seen[r.sensor_id].append(r)
+    got = {r.sensor_id: r for r in batch.sensor_last_seen(spark, sf01).collect()}
+    assert set(got) == set(seen)
+    for sid, rows in seen.items():
+        g = got[sid]
+        last = max(x.ingest_time for x in rows)
+        events = [x.event_time for x in rows if x.event_time is not None]
+        assert g.n_records == len(rows) and g.last_ingest == last
+        assert g.first_ingest == min(x.ingest_time for x in rows)
+        assert g.last_event_time == (max(events) if events else None)
+        assert g.silent_seconds == int((as_of - last).total_seconds() // 1)
