@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+from tests.pyref import same
 from thermoflow.operators import analytics as AN
 from thermoflow.operators.rules import custom_threshold_alerts
 from thermoflow.plans import batch
@@ -181,3 +182,35 @@ def test_retention_and_last_seen(spark, sf01):
         assert g.first_ingest == min(x.ingest_time for x in rows)
         assert g.last_event_time == (max(events) if events else None)
         assert g.silent_seconds == int((as_of - last).total_seconds() // 1)
+
+
+def _nan_max(vals):
+    return float("nan") if any(v != v for v in vals) else max(vals)
+
+
+def _nan_min(vals):
+    finite = [v for v in vals if v == v]
+    return min(finite) if finite else float("nan")
+
+
+def test_daily_summary_and_hourly_alert_counts(spark, sf01):
+    groups = defaultdict(list)
+    for r in batch.classified_readings(spark, sf01).collect():
+        if r.sensor_id is not None and r.event_time is not None:
+            groups[(r.sensor_id, r.event_time.date())].append(r)
+    got = {(r.sensor_id, r.event_date): r for r in batch.sensor_daily_summary(spark, sf01).collect()}
+    assert set(got) == set(groups)
+    for key, rows in groups.items():
+        g = got[key]
+        temps = [x.temperature for x in rows if x.temperature is not None]
+        assert g.n_readings == len(rows) and g.n_null_temp == len(rows) - len(temps)
+        assert same(g.max_temp, _nan_max(temps) if temps else None)
+        assert same(g.min_temp, _nan_min(temps) if temps else None)
+        assert (g.n_medium, g.n_high, g.n_critical) == tuple(
+            sum(x.severity == s for x in rows) for s in ("MEDIUM", "HIGH", "CRITICAL"))
+    hours = defaultdict(list)
+    for r in batch.normalize_alerts(spark, sf01).collect():
+        hours[(r.timestamp - r.timestamp % 3_600_000, r.alert_type)].append(r.sensor_id)
+    got = {(int(r.hour_start.timestamp()) * 1000, r.alert_type): (r.n_alerts, r.n_sensors)
+           for r in batch.hourly_alert_counts(spark, sf01).collect()}
+    assert got == {k: (len(v), len(set(v))) for k, v in hours.items()}
