@@ -151,3 +151,23 @@ def test_closed_windows_need_the_watermark(spark):
     assert closed_window_alerts(classified).count() == 0
     classified = classify_severity(_readings(spark, rows + [(2, 900, "b", 20.0)]))
     assert [r.sensor_id for r in closed_window_alerts(classified).collect()] == ["a"]
+
+
+def test_sliding_stats_match_plain_python(spark, sf001):
+    raw = duckdb.connect().execute(
+        f"select distinct msg_partition, msg_offset, value from '{sf001}/reading_messages.parquet'"
+    ).fetchall()
+    groups = defaultdict(list)
+    for _, _, v in raw:
+        ts, sid, t = decode_reading(v)
+        if ts is None or not (-62135596800 <= ts <= 253402300799):
+            continue
+        last = ts - ts % 60
+        for k in range(5):
+            groups[(last - 60 * k, sid)].append(t)
+    got = sliding_stats(classify_severity(decode_readings(reading_messages(spark, sf001)))).collect()
+    assert len(got) == len(groups)
+    for r in got:
+        temps = groups[(int(r.window_start.timestamp()), r.sensor_id)]
+        assert r.n_rows == len(temps)
+        assert same(r.alert_ratio, sum(severity(t) in ("HIGH", "CRITICAL") for t in temps) / len(temps))
