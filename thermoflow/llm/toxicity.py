@@ -125,17 +125,18 @@ class Model:
 
 
 def _surroundings(texts: DataFrame) -> DataFrame:
-    """Each word's different surroundings ``(word, before, label)``: copies of a text count once."""
+    """Each word's different neighbours ``(word, beside, label)``: copies of a text count once."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column("text").to_pylist(), batch.column("label").to_pylist()):
                 words = WORD.findall(text.lower())
-                pairs = list(set(zip(words, [""] + words[:-1])))
+                beside = map(" ".join, zip([""] + words[:-1], words[1:] + [""]))
+                pairs = list(set(zip(words, beside)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([p[0] for p in pairs], pa.string()), pa.array([p[1] for p in pairs], pa.string()),
-                     pa.array([label] * len(pairs), pa.int32())], names=["word", "before", "label"])
+                     pa.array([label] * len(pairs), pa.int32())], names=["word", "beside", "label"])
 
-    return texts.mapInArrow(run, "word string, before string, label int").groupBy("word", "before").agg(F.max("label").alias("label"))
+    return texts.mapInArrow(run, "word string, beside string, label int").groupBy("word", "beside").agg(F.max("label").alias("label"))
 
 
 def learn(texts: DataFrame) -> Model:
