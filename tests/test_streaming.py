@@ -37,13 +37,13 @@ class Topic:
         self.offset = 0
         self.n = 0
 
-    def add(self, rows, copies=0):
+    def add(self, rows, copies=0, late=0):
         data = []
         for s, sid, t in rows:
             payload = json.dumps({"timestamp": T + s, "sensor_id": sid, "temperature": t}).encode()
-            data.append((0, self.offset, T + 3600 * self.n, payload))
+            data.append((int(late > 0), self.offset, T + 3600 * self.n - late, payload))
             self.offset += 1
-        data += data[:copies]
+        data += data[copies:] if copies < 0 else data[:copies]
         df = self.spark.createDataFrame(data, "msg_partition int, msg_offset bigint, ts bigint, value binary")
         df = df.select("msg_partition", "msg_offset", F.timestamp_seconds("ts").alias("ingest_time"), "value")
         stage = f"{self.root}/stage-{self.n}"
@@ -136,3 +136,24 @@ def test_backlog_drained_in_one_run_judges_late_rows_like_a_live_stream(spark):
     assert [(r.sensor_id, r.n_rows, r.avg_temp) for r in stats] == [("a", 3, 85.0)]
     published = [json.loads(r.value) for r in spark.read.text(f"{out}/topic").collect()]
     assert [m["sensor_id"] for m in published] == ["a"] and published[0]["avg_temp"] == 85.0
+
+
+def test_a_partition_that_lags_for_days_loses_nothing(spark):
+    topic = Topic(spark, "lagging")
+    topic.add([(0, "a", 20.0)])
+    topic.add([(60, "b", 95.0), (70, "b", 96.0)], copies=1, late=3 * 86400)
+    alerts, counts = f"{topic.root}/alerts", f"{topic.root}/counts"
+    jobs.start_instant_job(topic.stream(), alerts, f"{topic.root}/c1", available_now=True).awaitTermination()
+    jobs.start_severity_counts(topic.stream(), counts, f"{topic.root}/c2", available_now=True).awaitTermination()
+    raised = sinks.first_emission(sinks.read_output(spark, f"{alerts}/alerts"), jobs.ALERT_KEY)
+    assert sorted(r["temperature"] for r in raised.collect()) == [95.0, 96.0]
+    found = {(r["sensor_id"], r["severity"]): r["n_readings"] for r in jobs.read_severity_counts(spark, counts).collect()}
+    assert sum(found.values()) == 3 and found["b", "CRITICAL"] == 2
+
+
+def test_copies_take_no_places_in_the_recent_list(spark):
+    topic = Topic(spark, "copies")
+    topic.add([(i, "a", 20.0 + i) for i in range(20)], copies=-5)
+    out = f"{topic.root}/recent"
+    jobs.start_recent_job(jobs.reading_candidates(topic.stream()), out, f"{topic.root}/c", available_now=True).awaitTermination()
+    assert jobs.read_recent(spark, out, V.recent_readings).count() == 10

@@ -52,6 +52,16 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
     return F.from_json(text, schema, _PARSE_OPTIONS)
 
 
+def _stands_alone(text: Column) -> Column:
+    """True when nothing but white space follows the first JSON value.
+
+    The parser stops after one value.  As the first of two elements of an
+    array, a value with something behind it breaks the array or adds to it.
+    Only texts that go on after a closing brace are parsed again."""
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _PARSE_OPTIONS)
+    return ~text.rlike(r"\}\s*\S") | F.coalesce(F.size(pair) == 2, F.lit(False))
+
+
 def is_json_object(value: Column, text: Column, parsed: Column) -> Column:
     """True when the payload is exactly one UTF-8 JSON object.
 
@@ -65,7 +75,8 @@ def is_json_object(value: Column, text: Column, parsed: Column) -> Column:
         & trimmed.startswith("{")
         & trimmed.endswith("}")
         & parsed.isNotNull()
-        & parsed[CORRUPT].isNull(),
+        & parsed[CORRUPT].isNull()
+        & _stands_alone(text),
         F.lit(False),
     )
 
@@ -76,17 +87,13 @@ def kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _is_integer_kind(k: Column) -> Column:
-    return (k == "BIGINT") | k.rlike(r"^DECIMAL\(\d+,0\)$")
-
-
 def _is_number_kind(k: Column) -> Column:
     return k.isin("BIGINT", "DOUBLE", "FLOAT") | k.startswith("DECIMAL(")
 
 
 def json_integer(v: Column) -> Column:
     """A JSON integer that fits a BIGINT, else NULL."""
-    return F.when(_is_integer_kind(kind(v)), F.try_variant_get(v, "$", "bigint"))
+    return F.when(kind(v) == "BIGINT", F.try_variant_get(v, "$", "bigint"))
 
 
 def json_string(v: Column) -> Column:
@@ -94,11 +101,14 @@ def json_string(v: Column) -> Column:
     return F.when(kind(v) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def json_string_or_integer(v: Column) -> Column:
-    """A JSON string, or the decimal text of a JSON integer, else NULL."""
+def json_string_or_integer(v: Column, text: Column, name: str) -> Column:
+    """A JSON string, or the decimal text of a JSON integer of any length,
+    else NULL.  ``v`` is the member ``name`` of the object ``text``, where
+    numbers beyond a BIGINT are read as they are written."""
     k = kind(v)
-    return F.when(
-        (k == "STRING") | _is_integer_kind(k), F.try_variant_get(v, "$", "string")
+    written = F.get_json_object(text, f"$.{name}")
+    return F.when(k.isin("STRING", "BIGINT"), F.try_variant_get(v, "$", "string")).when(
+        _is_number_kind(k) & written.rlike("^-?[0-9]+$"), written
     )
 
 

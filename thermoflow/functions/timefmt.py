@@ -68,7 +68,7 @@ def in_zone(ts: Column, tz: str) -> Column:
 def clock_label(ts: Column, tz: str = "UTC") -> Column:
     """Time of day as 'HH:mm:ss' (24-hour) in zone ``tz``."""
     h, m, s, _ = _clock(in_zone(ts, tz))
-    return F.concat_ws(":", _two(h), _two(m), _two(s))
+    return F.concat(_two(h), F.lit(":"), _two(m), F.lit(":"), _two(s))
 
 
 def utc_iso_millis(ts: Column) -> Column:

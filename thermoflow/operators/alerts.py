@@ -110,7 +110,7 @@ def with_alert_fields(df: DataFrame, value: str = "value") -> DataFrame:
             "decodable": ok,
             "has_window": ok & J.has_key(w),
             "event_timestamp": F.when(ok, J.json_integer(p["event_timestamp"])),
-            "sensor_id": F.when(ok, J.json_string_or_integer(p["sensor_id"])),
+            "sensor_id": F.when(ok, J.json_string_or_integer(p["sensor_id"], text, "sensor_id")),
             "temperature": F.when(ok, J.json_number_or_decimal_string(p["temperature"])),
             "severity": F.when(ok, J.json_string(p["severity"])),
             "alert_type": F.when(ok, J.json_string(p["alert_type"])),

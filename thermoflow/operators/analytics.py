@@ -263,7 +263,7 @@ def schema_drift_report(decoded: DataFrame) -> DataFrame:
     text = J.payload_text(F.col("value"))
     # json_object_keys rejects bare NaN / Infinity tokens, which producers
     # send; only the key structure is read, so they are replaced by null.
-    finite = F.regexp_replace(text, r"([:\[,]\s*)(-?Infinity|NaN)(\s*[,}\]])", "$1null$3")
+    finite = F.regexp_replace(text, r"([:\[,]\s*)(-?Infinity|NaN)(?=\s*[,}\]])", "$1null")
     keys = F.array_distinct(F.json_object_keys(finite))
     exploded = decoded.where(F.col("decodable")).select(
         F.explode(keys).alias("key_name"), "sensor_id", "ingest_time"
@@ -405,9 +405,10 @@ def anomaly_detection(readings: DataFrame, z_threshold: float = 4.0,
     temperatures) comes from one algebraic aggregate; every reading is then
     scored with ``z = (t - mean) / stddev`` and flagged when ``|z|`` exceeds
     ``z_threshold``.  Sensors with fewer than ``min_readings`` readings or
-    no spread have no baseline and flag nothing.  NaN readings are flagged
-    as non-finite.  The baseline table has one row per sensor; the join
-    back is planned by Spark (broadcast when it is small, else a shuffle).
+    no spread are judged by the whole fleet's baseline.  Readings that are
+    not finite are always flagged.  The baseline table has one row per
+    sensor; the join back is planned by Spark (broadcast when it is small,
+    else a shuffle).
     """
     t = F.col("temperature")
     finite = readings.where(
@@ -416,12 +417,17 @@ def anomaly_detection(readings: DataFrame, z_threshold: float = 4.0,
     )
     base = finite.groupBy("sensor_id").agg(
         F.count(F.lit(1)).alias("_n"),
-        F.avg(t).alias("sensor_mean"),
-        F.stddev_samp(t).alias("sensor_stddev"),
-    ).where((F.col("_n") >= min_readings) & (F.col("sensor_stddev") > 0)).drop("_n")
+        F.avg(t).alias("_mean"),
+        F.stddev_samp(t).alias("_stddev"),
+    ).where((F.col("_n") >= min_readings) & (F.col("_stddev") > 0)).drop("_n")
+    # One row, whatever the number of readings.
+    fleet = finite.agg(F.avg(t).alias("_fleet_mean"), F.stddev_samp(t).alias("_fleet_stddev"))
     scored = readings.where(F.col("sensor_id").isNotNull() & t.isNotNull()).join(
-        base, "sensor_id"
-    )
+        base, "sensor_id", "left"
+    ).crossJoin(F.broadcast(fleet)).withColumns({
+        "sensor_mean": F.coalesce("_mean", "_fleet_mean"),
+        "sensor_stddev": F.coalesce("_stddev", "_fleet_stddev"),
+    })
     z = (t - F.col("sensor_mean")) / F.col("sensor_stddev")
     reason = F.when(F.isnan(t) | (F.abs(t) == float("inf")), "non_finite").when(
         F.abs(z) > z_threshold, "outlier"

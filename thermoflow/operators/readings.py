@@ -52,7 +52,7 @@ def with_reading_fields(df: DataFrame, value: str = "value") -> DataFrame:
         {
             "decodable": ok,
             "event_timestamp": F.when(ok, J.json_integer(p["timestamp"])),
-            "sensor_id": F.when(ok, J.json_string_or_integer(p["sensor_id"])),
+            "sensor_id": F.when(ok, J.json_string_or_integer(p["sensor_id"], text, "sensor_id")),
             "temperature": F.when(ok, J.json_number(p["temperature"])),
         }
     )

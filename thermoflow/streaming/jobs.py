@@ -38,11 +38,6 @@ from thermoflow.rules import DEFAULT_RULES, AlertRules
 from thermoflow.sources.tables import ARRIVAL_ORDER, RECORD_KEY
 from thermoflow.streaming import sinks
 
-# How long a landing copy of a record may trail the first copy.  Copies are
-# identical, so they share their broker append time; the dedup state keeps a
-# record this long after the newest append time seen.
-COPY_HORIZON = "1 day"
-
 SINGLE_WATERMARK_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
@@ -62,11 +57,12 @@ def classified_stream(messages: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
 
 
 def without_copies(df: DataFrame) -> DataFrame:
-    """Drop landing copies of a record (same partition and offset).  The
-    dedup state is bounded by ``COPY_HORIZON`` of broker append time."""
-    return df.withWatermark("ingest_time", COPY_HORIZON).dropDuplicatesWithinWatermark(
-        list(RECORD_KEY)
-    )
+    """Drop landing copies of a record (same partition and offset).
+
+    The state keeps the key of every record met: a partition may lag behind
+    the others by any time, and its first copies must not be taken for late
+    ones."""
+    return df.dropDuplicates(list(RECORD_KEY))
 
 
 # --------------------------------------------------------------- alert job
@@ -138,12 +134,13 @@ def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
                       publish: sinks.AlertSink | None = None) -> StreamingQuery:
     """Instant alerts, encoded as topic messages, to ``output/alerts`` (and
     to ``publish`` when given).  No event-time watermark: late readings
-    still alert."""
-    classified = without_copies(classified_stream(messages, rules))
+    still alert.  Landing copies within a micro-batch are removed here, later
+    ones by ``read_alerts``, so the job keeps no state."""
+    classified = classified_stream(messages, rules)
     alerts = W.to_feed_shape(R.instant_alerts(classified, rules))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(_published(batch), f"{output}/alerts", batch_id)
+        sinks.append_batch(_published(batch.dropDuplicates(list(RECORD_KEY))), f"{output}/alerts", batch_id)
         if publish is not None:
             written = batch.sparkSession.read.parquet(f"{output}/alerts/batch_id={batch_id}")
             sinks.publish_alerts(written, publish, batch_id)
@@ -195,16 +192,17 @@ def start_recent_job(candidates: DataFrame, output: str, checkpoint: str, n: int
                      available_now: bool = False) -> StreamingQuery:
     """Keep the last ``n`` arrivals current as a snapshot table.
 
-    Each micro-batch merges the previous snapshot with the batch's own last
-    ``n`` arrivals (a per-partition top-N, so the batch is never sorted as
-    a whole), drops records met before (replays, landing copies), keeps
+    Each micro-batch loses its landing copies, which would take up places,
+    and merges the previous snapshot with its own last ``n`` arrivals (a
+    per-partition top-N, so the batch is never sorted as a whole); the job
+    then drops records met before (replays, later copies), keeps
     the last ``n`` and appends them as the snapshot version of this batch.
     """
     cols = candidates.columns
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        newest = batch.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
+        newest = batch.dropDuplicates(list(RECORD_KEY)).orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
         previous = sinks.latest_version(spark, output, before=batch_id)
         pool = newest
         if previous is not None:
