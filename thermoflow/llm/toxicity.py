@@ -136,7 +136,7 @@ def _surroundings(texts: DataFrame) -> DataFrame:
                     [pa.array([p[0] for p in pairs], pa.string()), pa.array([p[1] for p in pairs], pa.string()),
                      pa.array([label] * len(pairs), pa.int32())], names=["word", "beside", "label"])
 
-    return texts.mapInArrow(run, "word string, beside string, label int").groupBy("word", "beside").agg(F.max("label").alias("label"))
+    return texts.mapInArrow(run, "word string, beside string, label int").groupBy("word", "beside").agg(F.avg("label").alias("label"))
 
 
 def learn(texts: DataFrame) -> Model:
