@@ -130,8 +130,8 @@ def test_benchmark_items_are_found_in_long_documents(spark):
 def test_toxicity_learns_insults_and_leaves_clean_texts(spark):
     rng = random.Random(6)
     word = lambda: "".join(rng.choice("aeioulmnrst") for _ in range(4))
-    insult = lambda: f". {word()} you {rng.choice(['blorp', 'zanty'])} {word()}"
-    rows = [(sentence(rng, 20) + insult() * (i % 5 == 0), int(i % 5 == 0)) for i in range(400)]
+    say = lambda bad: f". {word()} you {rng.choice(['blorp', 'zanty']) if bad else word()} {word()}"
+    rows = [(sentence(rng, 20) + say(i % 5 == 0), int(i % 5 == 0)) for i in range(800)]
     model = toxicity.learn(spark.createDataFrame(rows, "text string, label int"))
     assert set(model.insults) == {"blorp", "zanty"}
     assert model.score("what a Blorp!") > 0.5 > max(model.score(t) for t in [None, "", "blorping along", sentence(rng, 50)])

@@ -28,6 +28,8 @@ from thermoflow.llm.words import mix, slices
 SHARD_IDS = 1 << 21
 #: Keys, on average, for which one seed is sought.
 BUCKET = 4
+#: Seeds tried at once.
+TRIES = 256
 SCHEMA = ("part int, before long, n_ids long, first_key long, last_key long, "
           "keys binary, ends binary, payload binary, seeds binary, slots binary")
 NAMES = [field.split()[0] for field in SCHEMA.split(", ")]
@@ -60,11 +62,14 @@ def build_index(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     for name, own in groups:
         if len(own) == 1:
             break
-        for seed in range(1, ALONE):
-            at = (_hash(keys[own], seed) % np.uint64(n)).astype(np.int64)
-            if free[at].all() and len(np.unique(at)) == len(own):
+        for first in range(1, ALONE, TRIES):
+            tries = np.arange(first, first + TRIES)[:, None]
+            at = (_hash(keys[own][None, :], tries) % np.uint64(n)).astype(np.int64)
+            apart = np.diff(np.sort(at, 1), axis=1).all(1)
+            if len(good := np.flatnonzero(free[at].all(1) & apart)):
                 break
-        seeds[name], slot[own], free[at] = seed, at, False
+        at = at[good[0]]
+        seeds[name], slot[own], free[at] = first + good[0], at, False
     left = np.flatnonzero(free)
     for (name, own), at in zip([g for g in groups if len(g[1]) == 1], left.tolist()):
         seeds[name], slot[own] = ALONE | at, at
@@ -101,9 +106,25 @@ def _shard(part: int, before: int, keys: list[int | None], ids: np.ndarray, coun
 
 
 def piece_merger(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
-    """Ids of whole pieces; strings of special tokens are ordinary text."""
+    """Ids of whole pieces; strings of special tokens are ordinary text.
+
+    Pieces other than white space go to the library as the lines of one text,
+    which costs far less than a call for each.
+    """
     tokenizer.encode_special_tokens = True
-    return lambda pieces: [x.ids for x in tokenizer.encode_batch_fast(pieces, add_special_tokens=False)]
+    encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+    (line_end,), = encode(["\n"])
+
+    def merge(pieces: list[str]) -> list[list[int]]:
+        lines = [p for p in pieces if not p.isspace()]
+        blanks = [p for p in pieces if p.isspace()]
+        ids = encode(["\n".join(lines) + "\n"])[0] if lines else []
+        ends = np.flatnonzero(np.array(ids) == line_end).tolist()
+        found = dict(zip(lines, (ids[a:b] for a, b in zip([0] + [e + 1 for e in ends], ends))))
+        found.update(zip(blanks, encode(blanks)))
+        return [found[p] for p in pieces]
+
+    return merge
 
 
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
