@@ -10,9 +10,8 @@ from __future__ import annotations
 
 import base64
 import re
-from array import array
 from collections.abc import Callable, Iterator
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -24,9 +23,11 @@ from thermoflow.llm.pretokens import distinct_pieces, piece_starts
 from thermoflow.llm.words import slices
 
 #: Code points encoded at once; longer texts are cut where a piece surely ends.
-STRETCH = 1 << 21
-#: Pieces a task remembers before it starts anew.
-REMEMBERED = 300_000
+STRETCH = 1 << 20
+#: Pieces that an encoder remembers before it forgets all but those of the last stretch.
+REMEMBERED = 1_000_000
+#: Ids of several pieces: all of them, and where each piece's begin and how many it has.
+Merged = tuple[np.ndarray, np.ndarray, np.ndarray]
 _SURE_END = re.compile(r"[0-9A-Za-z](?= )")
 
 
@@ -70,9 +71,32 @@ def stretches(texts: list[str]) -> Iterator[tuple[list[str], list[int]]]:
 class PieceEncoder:
     """Encodes texts piece by piece; ``merge`` gives the ids of each new piece."""
 
-    def __init__(self, merge: Callable[[list[str]], list[list[int]]]) -> None:
+    def __init__(self, merge: Callable[[list[str]], Merged]) -> None:
         self.merge = merge
-        self.known: dict[str, bytes] = {}
+        self.known = np.empty(0, np.uint64)
+        self.ids, self.start, self.count = np.empty(0, np.int32), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def learn(self, hashes: np.ndarray, cut: Callable[[np.ndarray], list[str]]) -> tuple[np.ndarray, np.ndarray]:
+        """Where the ids of these pieces (ascending hashes) begin, and how many each has.
+
+        ``cut`` gives the text of the pieces that are new.
+        """
+        at = np.searchsorted(self.known, hashes)
+        new = np.append(self.known, np.uint64(0))[at] != hashes
+        new |= at == len(self.known)
+        if new.any():
+            ids, start, count = self.merge(cut(new))
+            self.known = np.insert(self.known, at[new], hashes[new])
+            self.start = np.insert(self.start, at[new], start + len(self.ids))
+            self.count = np.insert(self.count, at[new], count)
+            self.ids = np.concatenate([self.ids, ids])
+            at = np.searchsorted(self.known, hashes)
+        if len(self.known) > REMEMBERED:
+            count = self.count[at]
+            self.known, self.ids = hashes, self.ids[ragged(self.start[at], count)]
+            self.start, self.count = count.cumsum() - count, count
+            return self.start, self.count
+        return self.start[at], self.count[at]
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All ids in text order, and how many each text has."""
@@ -86,28 +110,28 @@ class PieceEncoder:
             heads = size.cumsum() - size
             codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
             starts = piece_starts(codes, heads[size > 0])
-            first, which = distinct_pieces(codes, starts)
+            hashes, first, which = distinct_pieces(codes, starts)
             ends = np.append(starts[1:], len(codes))
-            pieces = [joined[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            new = [p for p in pieces if p not in self.known]
-            self.known.update((p, array("i", ids).tobytes()) for p, ids in zip(new, self.merge(new)))
-            ids = [self.known[p] for p in pieces]
-            count = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
-            flat = np.frombuffer(b"".join(ids), np.int32)
+            start, count = self.learn(hashes, lambda new: [
+                joined[a:b] for a, b in zip(starts[first[new]].tolist(), ends[first[new]].tolist())])
             each = count[which]
-            out.append(flat[ragged((count.cumsum() - count)[which], each)])
+            out.append(self.ids[ragged(start[which], each)])
             done = np.append(0, each.cumsum())
             bounds = np.searchsorted(starts, np.append(heads, len(codes)))
             np.add.at(total, owners, np.diff(done[bounds]))
         return np.concatenate(out), total
 
 
-def rank_merger(ranks: dict[bytes, int]) -> Callable[[list[str]], list[list[int]]]:
+def rank_merger(ranks: dict[bytes, int]) -> Callable[[list[str]], Merged]:
     """Merges the byte pairs of whole pieces by rank."""
     own = tiktoken.Encoding("pieces", pat_str=r"(?s:.+)", mergeable_ranks=ranks, special_tokens={})
-    return lambda pieces: [own.encode_ordinary(p) for p in pieces]
+
+    def merge(pieces: list[str]) -> Merged:
+        ids = [own.encode_ordinary(p) for p in pieces]
+        count = np.fromiter(map(len, ids), np.int64, len(ids))
+        return np.fromiter(chain.from_iterable(ids), np.int32, count.sum()), count.cumsum() - count, count
+
+    return merge
 
 
 def lists(values: np.ndarray, counts: np.ndarray) -> pa.ListArray:

@@ -116,11 +116,10 @@ def piece_starts(codes: np.ndarray, heads: np.ndarray) -> np.ndarray:
     return np.flatnonzero(opening.ravel()[state * np.uint16(9) + kind] | head[:-1])
 
 
-def distinct_pieces(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """A place of each distinct piece, and for every piece which one it is."""
+def distinct_pieces(codes: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash (ascending) and a place of each distinct piece, and for every piece which one it is."""
     up, down = places(len(codes))
     value = mix(codes.astype(np.uint64) + np.uint64(1))
     value *= up[:len(codes)]
     hashes = np.add.reduceat(value, starts) * down[starts]
-    _, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-    return first, which
+    return np.unique(hashes, return_index=True, return_inverse=True)

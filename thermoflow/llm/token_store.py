@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from thermoflow.llm.byte_bpe import PieceEncoder, ragged
+from thermoflow.llm.byte_bpe import Merged, PieceEncoder, ragged
 from thermoflow.llm.words import mix, slices
 
 #: Ids in a shard, unless one document has more.
@@ -105,7 +106,7 @@ def _shard(part: int, before: int, keys: list[int | None], ids: np.ndarray, coun
             known.tobytes(), counts.cumsum().astype("<i8").tobytes(), ids.tobytes(), seeds.tobytes(), slots.tobytes())
 
 
-def piece_merger(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]:
+def piece_merger(tokenizer: Tokenizer) -> Callable[[list[str]], Merged]:
     """Ids of whole pieces; strings of special tokens are ordinary text.
 
     Pieces other than white space go to the library as the lines of one text,
@@ -115,18 +116,31 @@ def piece_merger(tokenizer: Tokenizer) -> Callable[[list[str]], list[list[int]]]
     encode = lambda texts: [x.ids for x in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
     (line_end,), = encode(["\n"])
 
-    def merge(pieces: list[str]) -> list[list[int]]:
-        lines = [p for p in pieces if not p.isspace()]
-        blanks = [p for p in pieces if p.isspace()]
-        ids = encode(["\n".join(lines) + "\n"])[0] if lines else []
-        ends = np.flatnonzero(np.array(ids) == line_end).tolist()
-        found = dict(zip(lines, (ids[a:b] for a, b in zip([0] + [e + 1 for e in ends], ends))))
-        found.update(zip(blanks, encode(blanks)))
-        return [found[p] for p in pieces]
+    def merge(pieces: list[str]) -> Merged:
+        blank = np.fromiter(map(str.isspace, pieces), bool, len(pieces))
+        lines = "".join([p + "\n" for p in pieces if not p.isspace()])
+        ids = np.array(encode([lines])[0] if lines else [], np.int32)
+        ends = np.flatnonzero(ids == line_end)
+        start, count = np.empty(len(pieces), np.int64), np.empty(len(pieces), np.int64)
+        start[~blank] = np.append(0, ends + 1)[:-1]
+        count[~blank] = ends - start[~blank]
+        spaces = encode([pieces[i] for i in np.flatnonzero(blank)])
+        count[blank] = [len(x) for x in spaces]
+        start[blank] = len(ids) + count[blank].cumsum() - count[blank]
+        return np.concatenate([ids, *(np.array(x, np.int32) for x in spaces)]), start, count
 
     return merge
 
 
+@lru_cache(maxsize=1)
+def _encoder(model: str) -> tuple[PieceEncoder, np.dtype]:
+    """An encoder that the tasks of one worker process share, with the pieces
+    it remembers, and the type that holds its ids."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    own = Tokenizer.from_str(model)
+    return PieceEncoder(piece_merger(own)), np.dtype("<u2") if own.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
+
+
 def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
                 key: str = "doc_id", text: str = "text") -> None:
     """Encode every text, append ``end_id``, and write the ids by ascending key.
@@ -140,10 +154,7 @@ def write_store(docs: DataFrame, path: str, tokenizer: str, end_id: int = 0,
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        own = Tokenizer.from_str(model.value)
-        kind = np.dtype("<u2") if own.get_vocab_size() <= 1 << 16 else np.dtype("<u4")
-        encoder, part, before = PieceEncoder(piece_merger(own)), TaskContext.get().partitionId(), 0
+        (encoder, kind), part, before = _encoder(model.value), TaskContext.get().partitionId(), 0
         keys: list[int | None] = []
         ids: list[np.ndarray] = []
         counts: list[np.ndarray] = []
