@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 from pyspark.sql import functions as F
 
 from tests.pyref import same
+from thermoflow.functions.numeric import reproducible_mean
 from thermoflow.operators import analytics as AN
 from thermoflow.operators.rules import custom_threshold_alerts
 from thermoflow.plans import batch
@@ -214,3 +215,9 @@ def test_daily_summary_and_hourly_alert_counts(spark, sf01):
     got = {(int(r.hour_start.timestamp()) * 1000, r.alert_type): (r.n_alerts, r.n_sensors)
            for r in batch.hourly_alert_counts(spark, sf01).collect()}
     assert got == {k: (len(v), len(set(v))) for k, v in hours.items()}
+
+
+def test_means_keep_more_than_ten_decimals(spark):
+    readings = _readings(spark, [(0, "a", 75.00000000001), (1, "a", 75.00000000001), (0, "b", 75.1), (1, "b", 75.2)])
+    got = {r.sensor_id: r.m for r in readings.groupBy("sensor_id").agg(reproducible_mean(F.col("temperature")).alias("m")).collect()}
+    assert got["a"] > 75 and got["b"] == 75.15

@@ -33,3 +33,13 @@ def test_per_sensor_top_n_is_limited_before_the_shuffle(spark, sf001):
 def test_global_recent_list_is_a_top_n(spark, sf001):
     plan = _plan(batch.recent_readings(spark, sf001))
     assert "TakeOrderedAndProject" in plan
+
+
+def test_default_rules_need_no_nested_loop(spark, sf001):
+    plan = _plan(batch.custom_threshold_alerts(spark, sf001))
+    assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_retention_is_checked_before_decoding(spark, sf001):
+    plan = _plan(batch.retain_recent(spark, sf001, as_of="2025-02-06T00:00:00Z"))
+    assert "GreaterThanOrEqual(ingest_time" in plan

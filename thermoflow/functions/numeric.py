@@ -14,11 +14,13 @@ def reproducible_mean(x: Column) -> Column:
 
     Summing doubles depends on the order rows meet, so the values are
     summed as decimals (exact for the two-decimal readings sensors send)
-    and divided once.  A group holding a value that has no decimal form
-    (NaN, infinities, huge values) falls back to ``avg``, which propagates
-    NaN.  Null when the group has no non-null value.
+    and divided once.  A group holding a value that the decimal type cannot
+    state exactly (more than ten decimals, NaN, infinities, huge values)
+    falls back to ``avg``, which propagates NaN.  Null when the group has no
+    non-null value.
     """
     as_dec = x.try_cast(EXACT_SUM_TYPE)
+    as_dec = F.when(as_dec.cast("double") == x, as_dec)
     n = F.count(x)
     exact = F.try_divide(F.sum(as_dec).cast("double"), n)
     return F.when(n == 0, F.lit(None).cast("double")).when(

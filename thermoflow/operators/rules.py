@@ -3,8 +3,9 @@
 A rules table holds thresholds per sensor (or a fleet default when
 ``sensor_id`` is null), each effective from a time until superseded.  The
 table is configuration: it does not grow with the readings, so after a size
-check it is broadcast, and each reading finds its rule with a broadcast
-join on ``sensor_id`` plus an effective-time range.
+check it is broadcast, and each reading finds its sensor's rule with a
+broadcast join on ``sensor_id`` plus an effective-time range.  The defaults
+are looked up by time in one small array.
 """
 
 from __future__ import annotations
@@ -55,27 +56,41 @@ def _prefixed(df: DataFrame, prefix: str) -> DataFrame:
     return df.select(*[F.col(c).alias(prefix + c) for c in df.columns])
 
 
+def default_rules(intervals: DataFrame) -> Column:
+    """The fleet's default rules, latest first, as one array: as many as the
+    times at which the default was changed."""
+    fields = ["valid_from", "rule_id", *THRESHOLDS, "window_minutes"]
+    defaults = intervals.where(F.col("sensor_id").isNull())
+    return defaults.select(F.sort_array(F.collect_list(F.struct(*fields)), asc=False)).scalar()
+
+
+def with_default(df: DataFrame, intervals: DataFrame, t: Column) -> DataFrame:
+    """Add ``d_rule``, the default rule in force at ``t``: the latest that began by then."""
+    begun = F.filter("d_rules", lambda rule: rule["valid_from"] <= t)
+    return df.withColumn("d_rules", default_rules(intervals)).withColumn("d_rule", F.get(begun, F.lit(0)))
+
+
 def with_rule(readings: DataFrame, intervals: DataFrame, n_rules: int) -> DataFrame:
     """Attach each reading's rule (sensor rule in force, else the default in
     force) and the default in force at its event time.  Readings without
     any rule drop out."""
     specific = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNotNull()), "s_"), n_rules)
-    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"), n_rules)
     t = F.col("event_time")
-    joined = readings.join(
+    joined = with_default(readings, intervals, t).join(
         specific, (F.col("sensor_id") == F.col("s_sensor_id")) & _in_force(t, "s_"), "left"
-    ).join(default, _in_force(t, "d_"), "left")
+    )
+    default = F.col("d_rule")
     use_specific = F.col("s_rule_id").isNotNull()
     chosen = {
-        "rule_id": F.when(use_specific, F.col("s_rule_id")).otherwise(F.col("d_rule_id")),
+        "rule_id": F.when(use_specific, F.col("s_rule_id")).otherwise(default["rule_id"]),
         "window_minutes": F.when(use_specific, F.col("s_window_minutes")).otherwise(
-            F.col("d_window_minutes")
+            default["window_minutes"]
         ),
     }
     for c in THRESHOLDS:
-        own = F.when(use_specific, F.col(f"s_{c}")).otherwise(F.col(f"d_{c}"))
+        own = F.when(use_specific, F.col(f"s_{c}")).otherwise(default[c])
         chosen[f"rule_{c}"] = own
-        chosen[c] = F.coalesce(own, F.col(f"d_{c}"))
+        chosen[c] = F.coalesce(own, default[c])
     out = joined.withColumns(chosen).where(F.col("rule_id").isNotNull())
     return out.drop(*[c for c in out.columns if c.startswith(("s_", "d_"))])
 
@@ -130,10 +145,9 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
             }
         )
     )
-    default = _bounded(_prefixed(intervals.where(F.col("sensor_id").isNull()), "d_"), n_rules)
-    windows = windows.join(default, _in_force(F.col("window_start"), "d_"), "left")
-    mean_t = F.coalesce(F.col("_mean_own"), F.col("d_mean_above"))
-    ratio_t = F.coalesce(F.col("_ratio_own"), F.col("d_ratio_above"))
+    windows = with_default(windows, intervals, F.col("window_start"))
+    mean_t = F.coalesce(F.col("_mean_own"), F.col("d_rule")["mean_above"])
+    ratio_t = F.coalesce(F.col("_ratio_own"), F.col("d_rule")["ratio_above"])
     fires = F.coalesce(F.col("avg_temp") > mean_t, F.lit(False)) | F.coalesce(
         F.col("alert_ratio") > ratio_t, F.lit(False)
     )

@@ -97,9 +97,9 @@ def greatest_ingest_time(df: DataFrame):
 def retain_recent(spark: SparkSession, base: str, as_of: str | None = None,
                   horizon: str = "1 hour") -> DataFrame:
     messages = S.reading_messages(spark, base)
-    decoded = R.decode_readings(messages)
     bound = F.to_timestamp(F.lit(as_of)) if as_of else greatest_ingest_time(messages)
-    return R.retain_recent(decoded, bound, duration_seconds(horizon))
+    # Landing copies share their append time, so older records need no decoding.
+    return R.decode_readings(R.retain_recent(messages, bound, duration_seconds(horizon)))
 
 
 def latest_reading_per_key(spark: SparkSession, base: str) -> DataFrame:
@@ -228,9 +228,7 @@ def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
 def history_read(spark: SparkSession, base: str,
                  sensors: tuple[str, ...] = ("sensor-000001", "probe1"),
                  start: str = "2025-02-05T00:00:00Z", end: str = "2025-02-07T00:00:00Z") -> DataFrame:
-    folder = work_folder(spark, "compacted-archive")
-    table, _ = AR.compact_archive(S.archive_files(spark, base), folder)
-    return AR.read_history(spark, table, list(sensors), start, end)
+    return AR.archived_history(S.archive_files(spark, base), list(sensors), start, end)
 
 
 def archive_merge(spark: SparkSession, base: str) -> DataFrame:
