@@ -138,6 +138,14 @@ def test_backlog_drained_in_one_run_judges_late_rows_like_a_live_stream(spark):
     assert [m["sensor_id"] for m in published] == ["a"] and published[0]["avg_temp"] == 85.0
 
 
+def test_a_replayed_batch_publishes_nothing_twice(spark):
+    sink = sinks.AlertSink("text", f"{work_folder(spark, 'published')}/topic")
+    alerts = spark.createDataFrame([("one",), (None,), ("two",)], "value string")
+    for job, batch_id in (("window", 0), ("window", 0), ("instant", 0), ("window", 1)):
+        sinks.publish_alerts(alerts, sink, job, batch_id)
+    assert sorted(r.value for r in spark.read.text(sink.location).collect()) == ["one"] * 3 + ["two"] * 3
+
+
 def test_a_partition_that_lags_for_days_loses_nothing(spark):
     topic = Topic(spark, "lagging")
     topic.add([(0, "a", 20.0)])

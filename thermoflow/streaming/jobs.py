@@ -109,7 +109,7 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, output, batch_id)
         if publish is not None:
-            sinks.publish_alerts(spark.read.parquet(f"{output}/batch_id={batch_id}"), publish, batch_id)
+            sinks.publish_alerts(sinks.read_version(spark, output, batch_id), publish, "window", batch_id)
 
     # Late rows must be judged by the watermark the previous batch left, as
     # in a stream that keeps up.  Spark's chained-operator mode judges them
@@ -142,8 +142,8 @@ def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(_published(batch.dropDuplicates(list(RECORD_KEY))), f"{output}/alerts", batch_id)
         if publish is not None:
-            written = batch.sparkSession.read.parquet(f"{output}/alerts/batch_id={batch_id}")
-            sinks.publish_alerts(written, publish, batch_id)
+            written = sinks.read_version(batch.sparkSession, f"{output}/alerts", batch_id)
+            sinks.publish_alerts(written, publish, "instant", batch_id)
 
     return _start(alerts, write, checkpoint, available_now, "instant_alerts")
 

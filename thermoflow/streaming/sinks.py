@@ -26,11 +26,15 @@ def append_batch(df: DataFrame, path: str, batch_id: int,
     writer.parquet(f"{path}/batch_id={batch_id}")
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def batch_ids(spark: SparkSession, path: str) -> list[int]:
     """The batch ids written under ``path`` (a directory listing only)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _file_system(spark, path)
     if not fs.exists(hpath):
         return []
     ids = []
@@ -90,17 +94,18 @@ class AlertSink:
     options: dict[str, str] = field(default_factory=dict)
 
 
-def publish_alerts(alerts: DataFrame, sink: AlertSink, batch_id: int) -> None:
+def publish_alerts(alerts: DataFrame, sink: AlertSink, job: str, batch_id: int) -> None:
     """Publish one micro-batch of alert messages (column ``value``).
 
     Kafka gets unkeyed messages (at least once; consumers key them on
-    content).  A folder gets a batch-stamped append (exactly once through
-    the readers here).
+    content).  A folder gets one subfolder for each job and batch; a batch
+    that runs again after it was published adds nothing.
     """
     messages = alerts.where(F.col("value").isNotNull()).select("value")
     if sink.format == "kafka":
         messages.write.format("kafka").options(**sink.options).option("topic", sink.location).save()
         return
-    messages.write.mode("append").format(sink.format).options(**sink.options).save(
-        f"{sink.location}/batch_id={batch_id}"
-    )
+    folder = f"{sink.location}/job={job}/batch_id={batch_id}"
+    fs, done = _file_system(alerts.sparkSession, f"{folder}/_SUCCESS")
+    if not fs.exists(done):
+        messages.write.mode("append").format(sink.format).options(**sink.options).save(folder)
