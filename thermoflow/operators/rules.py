@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.functions.numeric import reproducible_mean
-from thermoflow.operators.windows import FEED_COLUMNS, to_feed_shape
+from thermoflow.operators.readings import classify_severity
+from thermoflow.operators.windows import FEED_COLUMNS, readings_alert_feed, to_feed_shape
 
 THRESHOLDS = ("critical_above", "high_above", "medium_above", "mean_above", "ratio_above")
 
@@ -156,3 +157,61 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
         to_feed_shape(windowed, ("rule_id",))
     )
     return feed.select("alert_type", F.col("rule_id").cast("bigint"), *FEED_COLUMNS[1:])
+
+
+def rule_coverage(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Which rule is in force for every sensor, stretch by stretch of time,
+    and the rules whose sensor never sent anything (scope 'unmatched').
+
+    A sensor follows no rule until the first one begins, then the defaults,
+    and from its own first rule on its own.  Rules are configuration, so a
+    sensor's own and the defaults fit in one array each.
+    """
+    def stretch(scope: str, rule_id: Column, valid_from: Column, valid_to: Column) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), rule_id.cast("bigint").alias("rule_id"),
+                        valid_from.cast("timestamp").alias("valid_from"), valid_to.cast("timestamp").alias("valid_to"))
+
+    sensors = readings.where(F.col("sensor_id").isNotNull()).select("sensor_id").distinct()
+    intervals = rule_intervals(rules)
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", "valid_to", "rule_id")))
+    defaults = intervals.where(F.col("sensor_id").isNull()).select(in_order).scalar()
+    own = intervals.where(F.col("sensor_id").isNotNull()).groupBy("sensor_id").agg(in_order.alias("own"))
+    known = sensors.join(own, "sensor_id", "left").withColumns(
+        {"defaults": defaults, "own_from": F.get("own", F.lit(0))["valid_from"]})
+    shared = F.filter("defaults", lambda r: F.col("own_from").isNull() | (r["valid_from"] < F.col("own_from")))
+    stretches = F.concat(
+        F.array(stretch("none", F.lit(None), F.lit(None),
+                        F.least(F.get("defaults", F.lit(0))["valid_from"], F.col("own_from")))),
+        F.transform(shared, lambda r: stretch("default", r["rule_id"], r["valid_from"],
+                                              F.least(r["valid_to"], F.col("own_from")))),
+        F.transform(F.coalesce("own", F.array()), lambda r: stretch("sensor", r["rule_id"], r["valid_from"], r["valid_to"])),
+    )
+    unmatched = rules.where(F.col("sensor_id").isNotNull()).join(sensors, "sensor_id", "left_anti").select(
+        "sensor_id", stretch("unmatched", F.col("rule_id"), F.col("effective_from"), F.lit(None)).alias("s"))
+    return known.select("sensor_id", F.explode(stretches).alias("s")).unionByName(unmatched).select(
+        "sensor_id", "s.rule_id", "s.scope", "s.valid_from", "s.valid_to")
+
+
+def threshold_impact(readings: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per sensor, how many alerts the stock thresholds raise, how many the
+    rules table would, and which instant alerts would come or go.
+
+    Alerts of both feeds are matched by the record that raised them; windowed
+    alerts have none, so they are only counted.
+    """
+    timed = readings.where(F.col("event_time").isNotNull())
+    key = ["sensor_id", "alert_type", "msg_partition", "msg_offset"]
+    side = lambda feed, stock: feed.select(*key, F.lit(stock).alias("stock"), F.lit(1 - stock).alias("rules"))
+    alerts = side(readings_alert_feed(classify_severity(timed)), 1).unionByName(
+        side(custom_threshold_alerts(timed, rules), 0)
+    ).groupBy(*key).agg(F.sum("stock").alias("stock"), F.sum("rules").alias("rules"))
+    instant = F.col("alert_type") == "instant_alert"
+    total = lambda test, column: F.sum(F.when(test, F.col(column)).otherwise(0))
+    return alerts.groupBy("sensor_id").agg(
+        total(instant, "stock").alias("stock_instant"),
+        total(instant, "rules").alias("rules_instant"),
+        total(instant & (F.col("stock") == 0), "rules").alias("added_instant"),
+        total(instant & (F.col("rules") == 0), "stock").alias("removed_instant"),
+        total(~instant, "stock").alias("stock_windowed"),
+        total(~instant, "rules").alias("rules_windowed"),
+    )

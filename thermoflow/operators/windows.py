@@ -121,13 +121,15 @@ def sliding_stats(classified: DataFrame, size: str = "5 minutes", slide: str = "
 
 
 def alert_condition(rules: AlertRules = DEFAULT_RULES, mean_above: Column | None = None,
-                    ratio_above: Column | None = None) -> Column:
-    """Strict window alert test: NaN mean passes, null mean fails."""
+                    ratio_above: Column | None = None, mean: Column | None = None,
+                    ratio: Column | None = None) -> Column:
+    """Strict window alert test: NaN mean passes, null mean fails.  ``mean``
+    and ``ratio`` are ``avg_temp`` and ``alert_ratio`` unless given."""
+    mean = F.col("avg_temp") if mean is None else mean
+    ratio = F.col("alert_ratio") if ratio is None else ratio
     mean_t = F.lit(rules.mean_above) if mean_above is None else mean_above
     ratio_t = F.lit(rules.ratio_above) if ratio_above is None else ratio_above
-    return F.coalesce(F.col("avg_temp") > mean_t, F.lit(False)) | F.coalesce(
-        F.col("alert_ratio") > ratio_t, F.lit(False)
-    )
+    return F.coalesce(mean > mean_t, F.lit(False)) | F.coalesce(ratio > ratio_t, F.lit(False))
 
 
 WINDOWED_COLUMNS = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from thermoflow.operators import alerts as A
 from thermoflow.operators import analytics as AN
 from thermoflow.operators import archive as AR
+from thermoflow.operators import audits as AU
 from thermoflow.operators import readings as R
 from thermoflow.operators import rules as RU
 from thermoflow.operators import views as V
@@ -74,7 +75,12 @@ def closed_window_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_reading_report(spark: SparkSession, base: str) -> DataFrame:
-    return WM.late_readings(classified_readings(spark, base))
+    return WM.late_readings(classified_readings(spark, base), hours=WM.hours_spanned(S.reading_messages(spark, base)))
+
+
+def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
+    hours = WM.hours_spanned(S.reading_messages(spark, base))
+    return WM.late_window_corrections(classified_readings(spark, base), hours=hours)
 
 
 def sliding_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -225,6 +231,10 @@ def archive_compaction(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(table).select(*AR.COMPACTED_COLUMNS)
 
 
+def archive_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return AR.quarantined_files(AR.classify_archive_files(S.archive_files(spark, base)))
+
+
 def history_read(spark: SparkSession, base: str,
                  sensors: tuple[str, ...] = ("sensor-000001", "probe1"),
                  start: str = "2025-02-05T00:00:00Z", end: str = "2025-02-07T00:00:00Z") -> DataFrame:
@@ -319,6 +329,28 @@ def custom_threshold_alerts(spark: SparkSession, base: str) -> DataFrame:
     return RU.custom_threshold_alerts(decoded_readings(spark, base), S.alert_rules(spark, base))
 
 
+def rule_coverage(spark: SparkSession, base: str) -> DataFrame:
+    return RU.rule_coverage(decoded_readings(spark, base), S.alert_rules(spark, base))
+
+
+def threshold_impact(spark: SparkSession, base: str) -> DataFrame:
+    return RU.threshold_impact(decoded_readings(spark, base), S.alert_rules(spark, base))
+
+
+# -------------------------------------------------------------------- audits
+
+
+def topic_loss_audit(spark: SparkSession, base: str) -> DataFrame:
+    return AU.topic_losses(S.read_table(spark, base, S.READING_TOPIC), "temperature_data").unionByName(
+        AU.topic_losses(S.read_table(spark, base, S.ALERT_TOPIC), "temperature_alerts"))
+
+
+def sensor_outages(spark: SparkSession, base: str, as_of: str | None = None, min_gap: str = "10 minutes") -> DataFrame:
+    messages = S.reading_messages(spark, base)
+    bound = F.to_timestamp(F.lit(as_of)) if as_of else greatest_ingest_time(messages)
+    return AU.sensor_outages(R.decode_readings(messages), bound, duration_seconds(min_gap))
+
+
 # ------------------------------------------------ independent SQL statements
 # DuckDB statements of what some queries return, over views named after the
 # tables.  Tests compare the Spark queries with them.
