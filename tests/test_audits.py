@@ -1,13 +1,16 @@
 """Audits of lost records, silent sensors, rules and late windows, compared
 with plain-Python versions over whole tables."""
 
+import json
 import math
+import re
 from collections import Counter, defaultdict
+from datetime import datetime, timezone
 
 import duckdb
 import pytest
 
-from tests.pyref import MAX_EPOCH, MIN_EPOCH, as_object, decode_reading, same, severity
+from tests.pyref import MAX_EPOCH, MIN_EPOCH, as_object, decode_reading, json_num, same, severity
 from thermoflow.operators import audits
 from thermoflow.plans import batch
 
@@ -151,6 +154,62 @@ def test_late_window_corrections(spark, sf01, readings):
         assert (r.change, r.n_late) == (change, late) and same(r.avg_temp, mean) and same(r.alert_ratio, ratio)
 
 
+@pytest.mark.parametrize("batch_s, delay_s", [(3600, 600), (1800, 120)])
+def test_stream_alert_latency(spark, sf01, readings, batch_s, delay_s):
+    batches, mark = defaultdict(list), -math.inf
+    for r in readings:
+        batches[r[0] // (batch_s * MICROS)].append(r)
+    waiting, hours = defaultdict(list), defaultdict(lambda: (set(), []))
+    for k in sorted(batches):
+        for at, ts, sensor, temp in batches[k]:
+            if ts is not None and ts - ts % 300 + 300 > mark:
+                waiting[sensor, ts - ts % 300].append((at, temp))
+        mark = max([mark, *(r[1] - delay_s for r in batches[k] if r[1] is not None)])
+        for key in [w for w in waiting if w[1] + 300 <= mark]:
+            rows = waiting.pop(key)
+            known = [t for _, t in rows if t is not None]
+            hot = sum(severity(t) in ("HIGH", "CRITICAL") for _, t in rows) / len(rows) > 0.3
+            if hot or (known and not math.fsum(known) / len(known) <= 75):
+                names, waits = hours[k * batch_s // 3600 * 3600]
+                names.add(key)
+                waits += [((k + 1) * batch_s * MICROS - at) / MICROS for at, _ in rows]
+    got = {int(r.hour_start.timestamp()): tuple(r[1:]) for r in
+           batch.stream_alert_latency(spark, sf01, f"{batch_s} seconds", f"{delay_s} seconds").collect()}
+    rank = lambda waits, percent: sorted(waits)[-(-percent * len(waits) // 100) - 1]
+    assert got == {h: (len(names), len(w), rank(w, 50), rank(w, 95), max(w)) for h, (names, w) in hours.items()}
+
+
+def test_alert_archive_backfill(spark, sf01):
+    files = {p: (n, bytes(c)) for p, n, c in _fetch(f"select path, length, content from '{sf01}/archive_files.parquet'")}
+    instant, windows = {}, defaultdict(list)
+    for path, (length, content) in files.items():
+        parts = path.split("/")
+        reading = as_object(content) if length and path.startswith("/temperature_data/") else None
+        if reading is None or len(parts) != 4 or not re.fullmatch(r"(0|-?[1-9][0-9]*)\.json", parts[3]):
+            continue
+        sensor, ts, temp = parts[2], int(parts[3][:-5]), json_num(reading.get("temperature"))
+        level = severity(temp)
+        if level in ("HIGH", "CRITICAL"):
+            instant[f"/alerts/instant/{sensor}/{ts}.json"] = (sensor, ts, level)
+        if MIN_EPOCH <= ts <= MAX_EPOCH:
+            windows[sensor, ts - ts % 300].append(temp)
+    windowed = {}
+    for (sensor, start), temps in windows.items():
+        known = [t for t in temps if t is not None]
+        share = sum(severity(t) in ("HIGH", "CRITICAL") for t in temps) / len(temps)
+        if share > 0.3 or (known and not math.fsum(known) / len(known) <= 75):
+            name = datetime.fromtimestamp(start, timezone.utc).strftime("%Y-%m-%dT%H:%M:%S.000Z")
+            windowed[f"/alerts/avg_temp/{sensor}/{name}.json"] = (sensor, share)
+    got = {r.archive_key: r for r in batch.alert_archive_backfill(spark, sf01).collect()}
+    assert set(got) == (set(instant) | set(windowed)) - set(files)
+    for key, r in got.items():
+        said = json.loads(r.payload)
+        if r.kind == "instant":
+            assert (said["sensor_id"], said["event_timestamp"], said["severity"]) == instant[key]
+        else:
+            assert r.kind == "avg_temp" and said["sensor_id"] == windowed[key][0] and same(said["alert_ratio"], windowed[key][1])
+
+
 def test_quarantine_and_compaction_share_the_files(spark, odd):
     files = _fetch(f"select path, length, content from '{odd}/archive_files.parquet' where starts_with(path, '/temperature_data/')")
     got = {r.path: r for r in batch.archive_quarantine(spark, odd).collect()}

@@ -9,6 +9,8 @@ collected.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,11 +18,13 @@ from thermoflow.operators import alerts as A
 from thermoflow.operators import analytics as AN
 from thermoflow.operators import archive as AR
 from thermoflow.operators import audits as AU
+from thermoflow.operators import backfill as BF
 from thermoflow.operators import readings as R
 from thermoflow.operators import rules as RU
 from thermoflow.operators import views as V
 from thermoflow.operators import watermark as WM
 from thermoflow.operators import windows as W
+from thermoflow.rules import DEFAULT_RULES
 from thermoflow.sources import tables as S
 from thermoflow.session import work_folder
 from thermoflow.sources.tables import distinct_records
@@ -75,12 +79,18 @@ def closed_window_alerts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def late_reading_report(spark: SparkSession, base: str) -> DataFrame:
-    return WM.late_readings(classified_readings(spark, base), hours=WM.hours_spanned(S.reading_messages(spark, base)))
+    n_batches = WM.batches_spanned(S.read_table(spark, base, S.READING_TOPIC))
+    return WM.late_readings(classified_readings(spark, base), n_batches=n_batches)
 
 
 def late_window_corrections(spark: SparkSession, base: str) -> DataFrame:
-    hours = WM.hours_spanned(S.reading_messages(spark, base))
-    return WM.late_window_corrections(classified_readings(spark, base), hours=hours)
+    n_batches = WM.batches_spanned(S.read_table(spark, base, S.READING_TOPIC))
+    return WM.late_window_corrections(classified_readings(spark, base), n_batches=n_batches)
+
+
+def stream_alert_latency(spark: SparkSession, base: str, batch: str = "1 hour", delay: str = "10 minutes") -> DataFrame:
+    n_batches = WM.batches_spanned(S.read_table(spark, base, S.READING_TOPIC), batch)
+    return WM.published_alert_latency(classified_readings(spark, base), replace(DEFAULT_RULES, watermark=delay), batch, n_batches)
 
 
 def sliding_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -235,6 +245,13 @@ def archive_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return AR.quarantined_files(AR.classify_archive_files(S.archive_files(spark, base)))
 
 
+def alert_archive_backfill(spark: SparkSession, base: str) -> DataFrame:
+    files = S.archive_files(spark, base)
+    path = work_folder(spark, "missing-alerts")
+    BF.missing_alert_files(files).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def history_read(spark: SparkSession, base: str,
                  sensors: tuple[str, ...] = ("sensor-000001", "probe1"),
                  start: str = "2025-02-05T00:00:00Z", end: str = "2025-02-07T00:00:00Z") -> DataFrame:
