@@ -109,6 +109,35 @@ def test_near_duplicates_match_all_pairs(spark):
         i: (len(sets[i]), g, g == i) for i, g in enumerate(group)}
 
 
+def test_an_original_is_grouped_with_a_thousand_edited_copies(spark):
+    rng = random.Random(12)
+    original = sentence(rng, 404).split()
+    texts = [" ".join(original)]
+    for i in range(1000):
+        # 48 of 400 shingles change: 0.79 like the original, less than 0.75 like each other.
+        words = list(original)
+        for at in rng.sample(range(4, 396, 7), 8):
+            words[at:at + 2] = [f"edit{i}x{at}", f"more{i}x{at}"]
+        texts.append(" ".join(words))
+    rows = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert {r["component_id"] for r in rows} == {0}
+
+
+def test_pairs_are_found_among_many_texts_that_share_a_template(spark):
+    rng = random.Random(13)
+    template = sentence(rng, 200)
+    texts = []
+    for _ in range(600):
+        # Two texts of a pair are 0.77 alike, others 0.73.
+        common = sentence(rng, 5)
+        texts += [f"{template} {common} {sentence(rng, 31)}" for _ in range(2)]
+    sets = [shingles(t) for t in texts[:4]]
+    like = lambda a, b: len(a & b) / len(a | b)
+    assert like(sets[0], sets[1]) >= 0.75 > like(sets[0], sets[2])
+    rows = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i - i % 2 for i in range(len(texts))}
+
+
 def test_components_of_a_long_path(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (101, 100), (7, 7), (None, 3)], "a long, b long")
     found = {r["vertex"]: r["component"] for r in components.components(edges).collect()}

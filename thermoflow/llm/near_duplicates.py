@@ -6,6 +6,12 @@ document's candidates are its next neighbours in each order, as long as they
 share ``DEPTH`` hashes: where documents are alike the neighbours share more, so
 the depth follows the region.  Candidates become links when their full shingle
 sets are similar enough, and documents joined by links form a group.
+
+A region can hold more documents than a document has neighbours.  There each is
+also compared with the region's most central one, which joins an original with
+any number of copies.  Where a region still holds several groups, its documents
+are joined on their rarest shingles: two sets that are similar enough must share
+one of them.
 """
 
 from __future__ import annotations
@@ -27,6 +33,9 @@ DEPTH, TREES = 3, 24
 LENGTH, WIDTH = 8, 2
 #: Next neighbours compared in each tree.
 NEIGHBOURS = 6
+#: Counters by which shingles are ordered from rare to common.  Shingles that share
+#: one only look more common than they are.
+COUNTERS = 1 << 20
 _SEEDS = mix(np.arange(1, DEPTH * TREES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -61,12 +70,16 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, content binary, signature binary")
 
 
-def candidates(texts: DataFrame) -> DataFrame:
-    """Distinct pairs ``(a, b)``, a > b, of neighbours in ``texts(id, signature)``."""
+def places(texts: DataFrame) -> DataFrame:
+    """``(tree, key, region, id)``: where each of ``texts(id, signature)`` stands in every tree."""
     ring = F.concat("signature", F.substring("signature", 1, LENGTH * WIDTH))
     trees = texts.select("id", ring.alias("ring"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     trees = trees.select("tree", F.expr(f"substring(ring, tree * {DEPTH * WIDTH} + 1, {LENGTH * WIDTH})").alias("key"), "id")
+    return trees.withColumn("region", F.xxhash64("tree", F.substring("key", 1, DEPTH * WIDTH)))
+
 
+def neighbours(trees: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, a > b, of texts that stand side by side in a tree."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.empty(0, [("region", f"S{4 + DEPTH * WIDTH}"), ("id", "i8")])
         for batch in batches:
@@ -86,8 +99,84 @@ def candidates(texts: DataFrame) -> DataFrame:
                 x, y = np.concatenate(one), np.concatenate(two)
                 yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], names=["a", "b"])
 
-    ordered = trees.repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
-    return ordered.mapInArrow(run, "a long, b long").where("a > b").distinct()
+    ordered = trees.select("tree", "key", "id").repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
+    return ordered.mapInArrow(run, "a long, b long").where("a > b")
+
+
+def crowded(trees: DataFrame) -> DataFrame:
+    """``(region, id, n)`` of the texts in regions where not all are neighbours; n texts are there."""
+    full = trees.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
+    return trees.select("region", "id").join(full, "region")
+
+
+def central(crowd: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, a > b, of each text and the most central one of its region.
+
+    An original agrees with most of its copies in every tree, a copy in some:
+    the larger a text's regions are, the more central it is.
+    """
+    weight = crowd.groupBy("id").agg(F.sum("n").alias("weight"))
+    centre = crowd.join(weight, "id").groupBy("region").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
+    pairs = crowd.join(centre, "region").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
+    return pairs.where("a > b")
+
+
+def unsettled(crowd: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``(id, component)`` of the texts in regions that hold more than one group."""
+    known = crowd.join(grouped.withColumnRenamed("vertex", "id"), "id", "left").select(
+        "region", "id", F.coalesce("component", "id").alias("component"))
+    mixed = known.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return known.join(mixed, "region", "left_semi").select("id", "component").distinct()
+
+
+def overlapping(docs: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs ``(a, b)``, a > b, of ``docs(id, text, component)`` that may be similar.
+
+    Holds every pair of two components whose shingle sets have ``percent`` of
+    their union in common.  With shingles in one order for all texts, the first
+    that two such sets share leaves enough behind it in both.
+    """
+    def sets(part: pa.RecordBatch) -> Iterator[np.ndarray]:
+        hashes, first = shingle_hashes(part.column("text"))
+        return (distinct(hashes[a:b]) for a, b in zip(first[:-1], first[1:]))
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for part in slices(batch, "text"):
+                total += np.bincount(np.concatenate(list(sets(part))) % np.uint64(COUNTERS), minlength=COUNTERS)
+        at = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(total[at])], names=["counter", "n"])
+
+    often = docs.mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).where("n > 1").toArrow()
+    table = np.ones(COUNTERS, np.int64)
+    table[often.column("counter").to_numpy()] = often.column("n").to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast(table)
+
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, shingle, size, left = [], [], [], []
+                for i, own in enumerate(sets(part)):
+                    n = len(own)
+                    times = shared.value[own % np.uint64(COUNTERS)]
+                    order = np.lexsort((own, times))[:n - -(-percent * n // 100) + 1]
+                    # A shingle that no other text has leads nowhere.
+                    at = np.flatnonzero(times[order] > 1)
+                    row.append(np.full(len(at), i))
+                    shingle.append(own[order[at]])
+                    size.append(np.full(len(at), n))
+                    left.append(n - at)
+                rows = pa.array(np.concatenate(row))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate(shingle).view(np.int64)), part.column("id").take(rows), part.column("component").take(rows),
+                     pa.array(np.concatenate(size)), pa.array(np.concatenate(left))], names=["shingle", "id", "component", "size", "rest"])
+
+    found = saved(docs.mapInArrow(rare, "shingle long, id long, component long, size long, rest long"))
+    enough = (100 + percent) * F.least("x.rest", "y.rest") >= percent * (F.col("x.size") + F.col("y.size"))
+    pairs = found.alias("x").join(found.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") > F.col("y.id"))
+                                  & (F.col("x.component") != F.col("y.component")) & enough)
+    return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
 def links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -127,8 +216,14 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     same = signed.where("id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(
         F.min("id").alias("first"), F.first("signature").alias("signature"))
     same = saved(same)
-    pairs = saved(candidates(same.select(F.col("first").alias("id"), "signature")))
+    trees = places(same.select(F.col("first").alias("id"), "signature"))
+    crowd = saved(crowded(trees))
+    pairs = saved(neighbours(trees).union(central(crowd)).distinct())
     grouped = components(links(rows, pairs, percent))
+    rest = saved(unsettled(crowd, grouped))
+    if not rest.isEmpty():
+        pairs = saved(overlapping(rows.join(rest, "id"), percent))
+        grouped = components(links(rows, pairs, percent).union(grouped.toDF("a", "b")))
     classes = same.join(grouped, F.col("first") == F.col("vertex"), "left").select(
         "content", F.coalesce("component", "first").alias("component"))
     out = signed.join(classes, "content", "left").withColumn("component_id", F.coalesce("component", "id"))
