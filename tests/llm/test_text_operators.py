@@ -231,6 +231,15 @@ def test_url_rules_and_reputation(spark):
         3: ("bad.site.org", "/fr/1", "org/fr/", "allow"), 4: ("bad.site.org", "", None, "block"), 5: ("", "", None, "allow"), 6: ("", "", None, "allow")}
 
 
+def test_new_hosts_take_the_reputation_of_their_domain(spark):
+    rows = [(f"h{i}.bad.org", 100.0, 100) for i in range(5)] + [(f"h{i}.good{i}.org", 0.0, 100) for i in range(9)]
+    outcomes = spark.createDataFrame(rows, "host string, bad double, n long")
+    pages = table(spark, ["http://new.bad.org/", "http://new.good1.org/", "http://other.org/", "http://a.com/"], "page_id long, url string")
+    found = {r["page_id"]: r for r in url_reputation.judge_urls(pages, outcomes, {}).collect()}
+    assert [found[i]["verdict"] for i in range(4)] == ["block", "allow", "allow", "allow"]
+    assert found[0]["rate"] > 0.9 and found[1]["rate"] < found[2]["rate"] < 0.5
+
+
 def test_fingerprints_merge_and_find_short_texts_in_long_ones(spark):
     rng = random.Random(1)
     short, long = sentence(rng, 60), sentence(rng, 3000)

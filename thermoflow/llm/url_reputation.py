@@ -58,9 +58,11 @@ def reputation(outcomes: DataFrame) -> DataFrame:
     """``(host, domain, suffix, n, rate, bound)`` of every host of ``outcomes(host, bad, n)``.
 
     ``bad`` of ``n`` pages are bad.  ``rate`` is the posterior mean, ``bound``
-    its lower bound.  Null hosts are left out.
+    its lower bound.  A host whose ``n`` is 0 has the rate of its registered
+    domain, or else its suffix or all pages, and a bound that allows for how much
+    hosts differ.  Null hosts are left out.
     """
-    hosts = outcomes.where("host IS NOT NULL AND n > 0").groupBy("host").agg(F.sum("bad").alias("bad_host"), F.sum("n").alias("n_host"))
+    hosts = outcomes.where("host IS NOT NULL AND n >= 0").groupBy("host").agg(F.sum("bad").alias("bad_host"), F.sum("n").alias("n_host"))
     table = _with_levels(hosts)
     domains = table.groupBy("suffix", "domain").agg(F.sum("bad_host").alias("bad_domain"), F.sum("n_host").alias("n_domain"))
     suffixes = domains.groupBy("suffix").agg(F.sum("bad_domain").alias("bad_suffix"), F.sum("n_domain").alias("n_suffix"))
@@ -84,7 +86,7 @@ def _prior_weight(groups: DataFrame, level: str) -> DataFrame:
     """How many pages a level's prior counts for, by the method of moments: the
     more the groups' rates differ beyond chance, the fewer.  Between 1 and 1000."""
     n, bad = F.col(f"n_{level}"), F.col(f"bad_{level}")
-    sums = groups.agg(F.sum(bad).alias("k"), F.sum(n).alias("n"), F.count("*").alias("g"), F.sum(bad * bad / n).alias("q"), F.sum(n * n).alias("n2"))
+    sums = groups.where(n > 0).agg(F.sum(bad).alias("k"), F.sum(n).alias("n"), F.count("*").alias("g"), F.sum(bad * bad / n).alias("q"), F.sum(n * n).alias("n2"))
     mean = F.col("k") / F.col("n")
     chance = mean * (1 - mean)
     between = F.col("q") - F.col("n") * mean * mean - (F.col("g") - 1) * chance
@@ -98,11 +100,13 @@ def judge_urls(pages: DataFrame, outcomes: DataFrame, rules: Mapping[str, str],
 
     ``rules`` map ``host/path`` to a verdict and go first; then the host's
     reputation from ``outcomes(host, bad, n)`` decides.  Hosts without an
-    outcome are allowed, as are addresses without ``://``, whose host is empty.
+    outcome are judged by their domain, suffix or all pages.  Addresses without
+    ``://``, whose host is empty, are allowed.
     """
     rows = pages.select(F.col(key).alias("key"), host(F.col(url)).alias("host"), path(F.col(url)).alias("path"))
     rows = rows.withColumn("rule", matching_rule("host", "path", rules))
-    known = reputation(outcomes).select("host", "rate", "bound")
+    seen = rows.where("host != ''").select("host", F.lit(0).alias("bad"), F.lit(0).alias("n")).distinct()
+    known = reputation(outcomes.select("host", "bad", "n").union(seen)).select("host", "rate", "bound")
     verdicts = F.create_map(*[F.lit(x) for pair in rules.items() for x in pair]) if rules else F.create_map(F.lit(""), F.lit(""))
     own = F.when(F.col("bound") > LIMIT, "block").otherwise("allow")
     verdict = F.coalesce(F.try_element_at(verdicts, F.col("rule")), own)
