@@ -220,6 +220,15 @@ def test_licence_phrases_and_notices(spark):
     assert not rows[n + 1]["phrases"] and [s["label"] for s in rows[n + 2]["notices"]] == ["cc-by-nc"]
 
 
+def test_notices_are_told_apart_and_count_each_place_once(spark):
+    notice = "under the terms of the GNU {}General Public License as published by the Free Software Foundation"
+    gpl = "You can redistribute it and/or modify it " + notice.format("")
+    texts = [gpl, notice.format("Lesser "), notice.format("Affero "), "all rights all rights", "All rights reserved. All rights reserved.",
+             gpl.replace("redistribute it", "redistribute this program")]
+    rows = {r["doc_id"]: [(s["start"], s["label"]) for s in r["notices"]] for r in licenses.scan_licenses(table(spark, texts)).collect()}
+    assert rows == {0: [(0, "gpl")], 1: [(0, "lgpl")], 2: [(0, "agpl")], 3: [], 4: [(0, "reserved"), (3, "reserved")], 5: [(0, "gpl")]}
+
+
 def test_url_rules_and_reputation(spark):
     urls = ["https://a.Example.NET/en/1?x", "http://example.net", "http://b.com/de/", "ftp://bad.site.org/fr/1", "http://bad.site.org?q", None, "no scheme"]
     outcomes = spark.createDataFrame([("bad.site.org", 95.0, 100)] + [(f"h{i}.good.com", 0.0, 100) for i in range(9)], "host string, bad double, n long")

@@ -4,12 +4,14 @@ Every pair of neighbouring words of a text is joined by its hash to the places
 where licence templates have that pair.  A match votes for a diagonal: its
 place in the text less its place in the template.  A phrase that stands in the
 text word for word collects all its votes on one diagonal; words added or left
-out move the votes to a neighbouring one, and such diagonals are merged.
+out move the votes to a neighbouring one, and such diagonals are merged.  Where
+they have votes enough, the matches are put in order: each place of the template
+counts once, and the pairs that tell one licence from another must be there.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 #: Phrases that count wherever they stand word for word, and their labels.
@@ -31,6 +33,8 @@ NOTICES = {
     "licensed under a creative commons attribution": "cc-by",
     "all rights reserved": "reserved",
 }
+#: Pairs that must stand word for word where a notice has them: its other words are the same for several licences.
+TELLING = {("gnu", "general"), ("gnu", "lesser"), ("gnu", "affero")}
 #: Share of a notice's pairs that must be found, and how far its diagonals may lie apart.
 SHARE, APART = 0.85, 3
 
@@ -48,6 +52,39 @@ def templates(spark: SparkSession, phrases: dict[str, str], notices: dict[str, s
     return table.select(F.xxhash64("a", "b").alias("pair"), "template", "place", "pairs", "label", "exact")
 
 
+def _in_order(hits: Column, pairs: Column, telling: Column) -> Column:
+    """``array<struct<start, share>>`` of the notices among ``hits``, structs of ``at`` and ``place`` in text order.
+
+    A chain of hits goes forward in text and template and stays within
+    ``APART`` diagonals from one hit to the next.
+    """
+    link = "struct<n: int, at: int, start: int, place: int, places: array<int>>"
+    once = lambda value, use: F.get(F.transform(F.array(value), use), F.lit(0))
+
+    def extend(state: Column, hit: Column) -> Column:
+        start = hit["at"] - hit["place"]
+        before = F.array_max(F.filter(state["open"], lambda o: (o["at"] < hit["at"]) & (o["place"] < hit["place"])
+                                      & (F.abs(start - o["at"] + o["place"]) <= APART)))
+        new = once(before, lambda b: F.struct(
+            (F.coalesce(b["n"], F.lit(0)) + 1).alias("n"), hit["at"].alias("at"), F.coalesce(b["start"], start).alias("start"),
+            hit["place"].alias("place"), F.concat(F.coalesce(b["places"], F.array().cast("array<int>")), F.array(hit["place"])).alias("places")))
+        return once(new, lambda own: F.struct(
+            F.concat(F.filter(state["open"], lambda o: o["at"] >= hit["at"] - pairs - APART), F.array(own)).alias("open"),
+            found(state["found"], own).alias("found")))
+
+    def found(spans: Column, own: Column) -> Column:
+        """The spans with a chain that is whole enough; of two that overlap the longer stays."""
+        last = F.get(spans, F.size(spans) - 1)
+        whole = (own["n"] >= SHARE * pairs) & (F.size(F.array_except(telling, own["places"])) == 0)
+        apart = F.coalesce(own["start"] > last["at"], F.lit(True))
+        return F.when(whole & apart, F.concat(spans, F.array(own))).when(
+            whole & (own["n"] > last["n"]), F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(own))).otherwise(spans)
+
+    none = F.array().cast(f"array<{link}>")
+    return F.aggregate(hits, F.struct(none.alias("open"), none.alias("found")), extend, lambda state: F.transform(
+        state["found"], lambda s: F.struct(s["start"].alias("start"), (s["n"] / pairs).alias("share"))))
+
+
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
                   notices: dict[str, str] = NOTICES) -> DataFrame:
     """``(key, n_words, phrases, notices)`` for every row.
@@ -70,16 +107,21 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phra
     hits = pairs.join(F.broadcast(known), "pair", "left").where("pair IS NULL OR template IS NOT NULL")
     votes = hits.groupBy("row", "key", "template", (F.col("at") - F.col("place")).alias("diagonal")).agg(
         F.count("template").alias("votes"), F.first("pairs").alias("pairs"), F.first("label").alias("label"),
-        F.first("exact").alias("exact"), F.max("at").alias("at"))
+        F.first("exact").alias("exact"), F.max("at").alias("at"), F.collect_list(F.when(~F.col("exact"), F.struct("at", "place"))).alias("hits"))
     order = Window.partitionBy("row", "template").orderBy("diagonal")
     apart = F.col("exact") | F.coalesce(F.col("diagonal") - F.lag("diagonal").over(order) > APART, F.lit(True))
     merged = votes.withColumn("region", F.sum(apart.cast("int")).over(order)).groupBy("row", "key", "template", "region").agg(
         F.sum("votes").alias("votes"), F.min("diagonal").alias("start"), F.first("pairs").alias("pairs"),
-        F.first("label").alias("label"), F.first("exact").alias("exact"), F.max("at").alias("at"))
+        F.first("label").alias("label"), F.first("exact").alias("exact"), F.max("at").alias("at"), F.collect_list("hits").alias("hits"))
     share = F.least(F.lit(1.0), F.col("votes") / F.col("pairs"))
-    span = F.struct(F.greatest(F.col("start"), F.lit(0)).cast("long").alias("start"), "label", share.alias("share"))
+    span = lambda start, share: F.struct(F.greatest(start, F.lit(0)).cast("long").alias("start"), "label", share.alias("share"))
+    telling = [F.when(F.col("template") == t, F.array(*[F.lit(p) for p in places])) for t, text in enumerate(notices, len(phrases))
+               if (places := [p for p, pair in enumerate(_pairs(text.split())) if pair in TELLING])]
+    hits = F.array_sort(F.flatten("hits"))
+    whole = _in_order(hits, F.col("pairs"), F.coalesce(*telling, F.array().cast("array<int>")))
+    merged = merged.withColumn("spans", F.when(~F.col("exact") & (share >= SHARE), F.transform(whole, lambda s: span(s["start"], s["share"]))))
     found = merged.groupBy("row", "key").agg(
         F.max(F.when(F.col("template").isNull(), F.coalesce(F.col("at") + 1, F.lit(0)))).cast("long").alias("n_words"),
-        F.array_sort(F.collect_list(F.when(F.col("exact") & (share == 1), span))).alias("phrases"),
-        F.array_sort(F.collect_list(F.when(~F.col("exact") & (share >= SHARE), span))).alias("notices"))
+        F.array_sort(F.collect_list(F.when(F.col("exact") & (share == 1), span(F.col("start"), share)))).alias("phrases"),
+        F.array_sort(F.flatten(F.collect_list("spans"))).alias("notices"))
     return found.drop("row").withColumnRenamed("key", key)
