@@ -48,6 +48,8 @@ def test_bpe_matches_the_library_and_decodes(spark):
         text = texts[row["doc_id"]] or ""
         assert row["ids"] == expected.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
+    both = byte_bpe.encode(table(spark, texts), ranks, decoded=True).collect()
+    assert sorted(both, key=str) == sorted(rows, key=str)
 
 
 def test_long_texts_are_cut_where_pieces_end(monkeypatch):

@@ -9,8 +9,10 @@ it begins, so decoding writes tokens to their places.
 from __future__ import annotations
 
 import base64
+import pickle
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import numpy as np
@@ -23,7 +25,7 @@ from thermoflow.llm.pretokens import distinct_pieces, piece_starts
 from thermoflow.llm.words import slices
 
 #: Code points encoded at once; longer texts are cut where a piece surely ends.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 #: Pieces that an encoder remembers before it forgets all but those of the last stretch.
 REMEMBERED = 1_000_000
 #: Ids of several pieces: all of them, and where each piece's begin and how many it has.
@@ -156,59 +158,79 @@ class Vocabulary:
         return begin - np.repeat(begin[firsts], counts[counts > 0])
 
 
-def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text") -> DataFrame:
+def _encoded(tools: tuple[PieceEncoder, Vocabulary], texts: pa.Array) -> tuple[pa.ListArray, pa.ListArray]:
+    """Ids of every text, and the byte at which each token begins."""
+    encoder, words = tools
+    ids, counts = encoder.encode([t or "" for t in texts.to_pylist()])
+    return lists(ids, counts), lists(words.offsets(ids, counts), counts)
+
+
+def _decoded(words: Vocabulary, ids: pa.ListArray, starts: pa.ListArray) -> pa.Array:
+    """The bytes of every text: each token's go to the place where it began."""
+    out: list[bytes | None] = []
+    for first in range(0, len(ids), 256):
+        own, begin = ids[first:first + 256], starts[first:first + 256]
+        each = own.flatten().to_numpy()
+        place = begin.flatten().to_numpy().astype(np.int64)
+        count = np.array([len(x) if x.is_valid else 0 for x in own])
+        bounds = np.append(0, count.cumsum())
+        size = words.size[each]
+        for (a, b), valid in zip(pairwise(bounds.tolist()), own.is_valid().to_pylist()):
+            if a == b:
+                out.append(b"" if valid else None)
+                continue
+            at = place[a:b] - place[a]
+            text = np.empty(at[-1] + size[b - 1], np.uint8)
+            text[ragged(at, size[a:b])] = words.data[ragged(words.start[each[a:b]], size[a:b])]
+            out.append(text.tobytes())
+    return pa.array(out, pa.binary())
+
+
+@lru_cache(maxsize=1)
+def _tools(ranks: bytes) -> tuple[PieceEncoder, Vocabulary]:
+    """What the tasks of one worker process share, with the pieces it remembers."""
+    own = pickle.loads(ranks)
+    return PieceEncoder(rank_merger(own)), Vocabulary(own)
+
+
+def encode(docs: DataFrame, ranks: dict[bytes, int], key: str = "doc_id", text: str = "text",
+           decoded: bool = False) -> DataFrame:
     """``(key, ids, starts)``: token ids of every text, and the byte of the
     text at which each token begins.
 
+    With ``decoded``, a column of that name holds the bytes that the ids give
+    back, made by the same worker, which spares a second one its tables.
     Null and empty texts have no tokens.  Rows stay as they are, repeated or
     with a null key; columns other than the two named are left out.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+    shared = docs.sparkSession.sparkContext.broadcast(pickle.dumps(ranks))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, words = PieceEncoder(rank_merger(shared.value)), Vocabulary(shared.value)
+        tools = _tools(shared.value)
         for batch in batches:
-            for part in slices(batch, "text"):
-                ids, counts = encoder.encode([t or "" for t in part.column("text").to_pylist()])
-                starts = words.offsets(ids, counts)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("key"), lists(ids, counts), lists(starts, counts)], ["key", "ids", "starts"])
+            for part in slices(batch, "text", STRETCH):
+                columns = [part.column("key"), *_encoded(tools, part.column("text"))]
+                if decoded:
+                    columns.append(_decoded(tools[1], *columns[1:]))
+                yield pa.RecordBatch.from_arrays(columns, ["key", "ids", "starts", "decoded"][:len(columns)])
 
     rows = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInArrow(run, f"key {kind}, ids array<int>, starts array<int>").withColumnRenamed("key", key)
+    schema = f"key {kind}, ids array<int>, starts array<int>" + ", decoded binary" * decoded
+    return rows.mapInArrow(run, schema).withColumnRenamed("key", key)
 
 
 def decode(tokens: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """``tokens(ids, starts, ...)`` with a column ``decoded``: the bytes of the text.
 
-    Every token's bytes go to the place where it began.  Bytes, not text: ids
-    cut out of a longer list need not hold whole characters; their starts
-    then count from the first.  No ids give no bytes, null ids a null.
+    Bytes, not text: ids cut out of a longer list need not hold whole
+    characters; their starts then count from the first.  No ids give no
+    bytes, null ids a null.
     """
-    shared = tokens.sparkSession.sparkContext.broadcast(ranks)
-    words: list[Vocabulary] = []
+    shared = tokens.sparkSession.sparkContext.broadcast(pickle.dumps(ranks))
 
     @F.arrow_udf("binary")
     def run(ids: pa.Array, starts: pa.Array) -> pa.Array:
-        if not words:
-            words.append(Vocabulary(shared.value))
-        vocabulary, out = words[0], []
-        for first in range(0, len(ids), 256):
-            own, begin = ids[first:first + 256], starts[first:first + 256]
-            each = own.flatten().to_numpy()
-            place = begin.flatten().to_numpy().astype(np.int64)
-            count = np.array([len(x) if x.is_valid else 0 for x in own])
-            bounds = np.append(0, count.cumsum())
-            size = vocabulary.size[each]
-            for (a, b), valid in zip(pairwise(bounds.tolist()), own.is_valid().to_pylist()):
-                if a == b:
-                    out.append(b"" if valid else None)
-                    continue
-                at = place[a:b] - place[a]
-                text = np.empty(at[-1] + size[b - 1], np.uint8)
-                text[ragged(at, size[a:b])] = vocabulary.data[ragged(vocabulary.start[each[a:b]], size[a:b])]
-                out.append(text.tobytes())
-        return pa.array(out, pa.binary())
+        return _decoded(_tools(shared.value)[1], ids, starts)
 
     return tokens.withColumn("decoded", run("ids", "starts"))

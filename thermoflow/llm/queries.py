@@ -90,9 +90,9 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 def byte_bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Token count of every document, with digests of its ids and of the text decoded from them."""
     ranks = byte_bpe.read_ranks(f"{tokenizers or os.environ['TOKENIZER_DIR']}/byte_bpe_multi_50k.tiktoken")
-    tokens = byte_bpe.encode(_table(spark, folder, "documents"), ranks)
+    tokens = byte_bpe.encode(_table(spark, folder, "documents"), ranks, decoded=True)
     ids = F.array_join(F.col("ids").cast("array<string>"), ",")
-    return byte_bpe.decode(tokens, ranks).select(
+    return tokens.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"))
 
