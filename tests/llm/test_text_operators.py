@@ -111,6 +111,21 @@ def test_near_duplicates_match_all_pairs(spark):
         i: (len(sets[i]), g, g == i) for i, g in enumerate(group)}
 
 
+def test_groups_do_not_depend_on_the_number_of_partitions(spark):
+    rng = random.Random(3)
+    texts = [sentence(rng, 200) for _ in range(40)]
+    texts += [t.replace(t.split()[100], "changed", 1) for t in texts]
+    old = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.shuffle.partitions", "48")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        rows = near_duplicates.near_duplicates(table(spark, texts)).collect()
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i % 40 for i in range(80)}
+
+
 def test_an_original_is_grouped_with_a_thousand_edited_copies(spark):
     rng = random.Random(12)
     original = sentence(rng, 404).split()

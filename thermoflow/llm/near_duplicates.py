@@ -7,11 +7,11 @@ share ``DEPTH`` hashes: where documents are alike the neighbours share more, so
 the depth follows the region.  Candidates become links when their full shingle
 sets are similar enough, and documents joined by links form a group.
 
-A region can hold more documents than a document has neighbours.  There each is
-also compared with the region's most central one, which joins an original with
-any number of copies.  Where a region still holds several groups, its documents
-are joined on their rarest shingles: two sets that are similar enough must share
-one of them.
+Documents that share a prefix form a region.  Each is first compared with the most
+central one of all its regions, which joins an original with any number of copies.
+Neighbours are then compared where they are not in one group yet.  Where a region
+holds more documents than are neighbours and still several groups, its documents are
+joined on their rarest shingles: two sets that are similar enough must share one.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.llm.components import components, saved
@@ -33,6 +33,8 @@ DEPTH, TREES = 3, 24
 LENGTH, WIDTH = 8, 2
 #: Next neighbours compared in each tree.
 NEIGHBOURS = 6
+#: Slots in which a region is counted, and documents of a region that go to one task.
+SLOTS, PART = 16, 1000
 #: Counters by which shingles are ordered from rare to common.  Shingles that share
 #: one only look more common than they are.
 COUNTERS = 1 << 20
@@ -70,63 +72,62 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.mapInArrow(run, "id long, n_shingles long, content binary, signature binary")
 
 
-def places(texts: DataFrame) -> DataFrame:
-    """``(tree, key, region, id)``: where each of ``texts(id, signature)`` stands in every tree."""
+def regions(texts: DataFrame) -> DataFrame:
+    """``(region, n, part, id, key)`` of ``texts(id, signature)``: the regions of two texts or more.
+
+    ``n`` texts share the region, ``key`` is what the tree sorts by.  Large
+    regions have several parts, so that no task needs a whole one.
+    """
     ring = F.concat("signature", F.substring("signature", 1, LENGTH * WIDTH))
+    key = F.substring("ring", F.col("tree") * F.lit(DEPTH * WIDTH) + 1, F.lit(LENGTH * WIDTH))
     trees = texts.select("id", ring.alias("ring"), F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
-    trees = trees.select("tree", F.expr(f"substring(ring, tree * {DEPTH * WIDTH} + 1, {LENGTH * WIDTH})").alias("key"), "id")
-    return trees.withColumn("region", F.xxhash64("tree", F.substring("key", 1, DEPTH * WIDTH)))
+    region = F.xxhash64("tree", F.substring(key, 1, DEPTH * WIDTH))
+    trees = trees.select(region.alias("region"), F.pmod(F.xxhash64("id"), F.lit(SLOTS)).cast("byte").alias("slot"),
+                         "id", F.col("tree").cast("byte").alias("tree"))
+    counts = trees.groupBy("region", "slot").agg(F.count("*").alias("n"))
+    counts = counts.withColumn("n", F.sum("n").over(Window.partitionBy("region"))).where("n > 1")
+    full = trees.join(counts, ["region", "slot"]).join(texts.select("id", ring.alias("ring")), "id")
+    part = F.pmod(F.xxhash64("id", F.lit(1)), F.ceil(F.col("n") / PART))
+    return full.select("region", "n", part.alias("part"), "id", key.alias("key"))
 
 
-def neighbours(trees: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``, a > b, of texts that stand side by side in a tree."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty(0, [("region", f"S{4 + DEPTH * WIDTH}"), ("id", "i8")])
-        for batch in batches:
-            rows = np.empty(batch.num_rows, held.dtype)
-            tree = batch.column("tree").to_numpy().astype(">i4").tobytes()
-            rows["region"] = [tree[4 * i:4 * i + 4] + key[:DEPTH * WIDTH] for i, key in enumerate(batch.column("key").to_pylist())]
-            rows["id"] = batch.column("id").to_numpy()
-            rows = np.concatenate([held, rows])
-            one, two = [], []
-            for step in range(1, min(NEIGHBOURS, len(rows) - 1) + 1):
-                same = rows["region"][step:] == rows["region"][:-step]
-                same[:max(0, len(held) - step)] = False
-                one.append(rows["id"][step:][same])
-                two.append(rows["id"][:-step][same])
-            held = rows[-NEIGHBOURS:]
-            if one:
-                x, y = np.concatenate(one), np.concatenate(two)
-                yield pa.RecordBatch.from_arrays([pa.array(np.maximum(x, y)), pa.array(np.minimum(x, y))], names=["a", "b"])
-
-    ordered = trees.select("tree", "key", "id").repartitionByRange("tree", "key", "id").sortWithinPartitions("tree", "key", "id")
-    return ordered.mapInArrow(run, "a long, b long").where("a > b")
-
-
-def crowded(trees: DataFrame) -> DataFrame:
-    """``(region, id, n)`` of the texts in regions where not all are neighbours; n texts are there."""
-    full = trees.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > NEIGHBOURS + 1)
-    return trees.select("region", "id").join(full, "region")
+def to_parts(found: DataFrame) -> DataFrame:
+    """Rows of ``found(region, n, ...)``, once for each part of the region."""
+    last = (F.ceil(F.col("n") / PART) - 1).cast("long")
+    return found.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), last))).drop("n")
 
 
 def central(crowd: DataFrame) -> DataFrame:
-    """Pairs ``(a, b)``, a > b, of each text and the most central one of its region.
+    """Pairs ``(a, b)`` of each text and the most central one of all its regions.
 
     An original agrees with most of its copies in every tree, a copy in some:
     the larger a text's regions are, the more central it is.
     """
     weight = crowd.groupBy("id").agg(F.sum("n").alias("weight"))
-    centre = crowd.join(weight, "id").groupBy("region").agg(F.max(F.struct("weight", "id"))["id"].alias("centre"))
-    pairs = crowd.join(centre, "region").select(F.greatest("id", "centre").alias("a"), F.least("id", "centre").alias("b"))
-    return pairs.where("a > b")
+    centres = crowd.join(weight, "id").groupBy("region", "n").agg(F.max(F.struct("weight", "id")).alias("centre"))
+    best = crowd.select("region", "part", "id").join(to_parts(centres), ["region", "part"]).groupBy("id").agg(F.max("centre")["id"].alias("b"))
+    return best.select(F.col("id").alias("a"), "b").where("a != b")
+
 
+def with_component(crowd: DataFrame, grouped: DataFrame) -> DataFrame:
+    """``crowd`` with the smallest member of each text's group, itself if it has none yet."""
+    known = crowd.join(grouped.withColumnRenamed("vertex", "id"), "id", "left")
+    return known.withColumn("component", F.coalesce("component", "id"))
 
-def unsettled(crowd: DataFrame, grouped: DataFrame) -> DataFrame:
-    """``(id, component)`` of the texts in regions that hold more than one group."""
-    known = crowd.join(grouped.withColumnRenamed("vertex", "id"), "id", "left").select(
-        "region", "id", F.coalesce("component", "id").alias("component"))
-    mixed = known.groupBy("region").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    return known.join(mixed, "region", "left_semi").select("id", "component").distinct()
+
+def neighbours(crowd: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, a > b, of texts of different groups that stand side by side in a tree."""
+    before = Window.partitionBy("region", "part").orderBy("key", "id").rowsBetween(-NEIGHBOURS, -1)
+    near = crowd.select("id", "component", F.collect_list(F.struct("id", "component")).over(before).alias("near"))
+    apart = near.select("id", F.explode(F.filter("near", lambda x: x["component"] != F.col("component"))).alias("near"))
+    return apart.select(F.greatest("id", "near.id").alias("a"), F.least("id", "near.id").alias("b")).distinct()
+
+
+def unsettled(crowd: DataFrame) -> DataFrame:
+    """``(id, component)`` of the texts in regions that hold several groups, and more texts than are neighbours."""
+    full = crowd.where(F.col("n") > NEIGHBOURS + 1)
+    mixed = full.groupBy("region", "n").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    return full.join(to_parts(mixed), ["region", "part"], "left_semi").select("id", "component").distinct()
 
 
 def overlapping(docs: DataFrame, percent: int) -> DataFrame:
@@ -179,11 +180,8 @@ def overlapping(docs: DataFrame, percent: int) -> DataFrame:
     return pairs.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
 
 
-def links(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def links(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets have ``percent`` of their union in common."""
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = saved(docs.join(ends, "id"))
-
     @F.arrow_udf("boolean")
     def similar(one: pa.Array, two: pa.Array) -> pa.Array:
         out = []
@@ -213,17 +211,17 @@ def near_duplicates(docs: DataFrame, percent: int = 75, key: str = "doc_id", tex
     """
     rows = docs.select(F.col(key).cast("long").alias("id"), "text" if text == "text" else F.col(text).alias("text"))
     signed = saved(signatures(rows))
-    same = signed.where("id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(
-        F.min("id").alias("first"), F.first("signature").alias("signature"))
-    same = saved(same)
-    trees = places(same.select(F.col("first").alias("id"), "signature"))
-    crowd = saved(crowded(trees))
-    pairs = saved(neighbours(trees).union(central(crowd)).distinct())
-    grouped = components(links(rows, pairs, percent))
-    rest = saved(unsettled(crowd, grouped))
+    same = saved(signed.where("id IS NOT NULL AND content IS NOT NULL").groupBy("content").agg(
+        F.min("id").alias("first"), F.first("signature").alias("signature")))
+    crowd = saved(regions(same.select(F.col("first").alias("id"), "signature")))
+    texts = saved(rows.join(crowd.select("id").distinct(), "id"))
+    grouped = components(links(texts, central(crowd), percent))
+    pairs = neighbours(with_component(crowd, grouped))
+    grouped = components(links(texts, pairs, percent).union(grouped.toDF("a", "b")))
+    rest = saved(unsettled(with_component(crowd, grouped)))
     if not rest.isEmpty():
-        pairs = saved(overlapping(rows.join(rest, "id"), percent))
-        grouped = components(links(rows, pairs, percent).union(grouped.toDF("a", "b")))
+        pairs = overlapping(texts.join(rest, "id"), percent)
+        grouped = components(links(texts, pairs, percent).union(grouped.toDF("a", "b")))
     classes = same.join(grouped, F.col("first") == F.col("vertex"), "left").select(
         "content", F.coalesce("component", "first").alias("component"))
     out = signed.join(classes, "content", "left").withColumn("component_id", F.coalesce("component", "id"))
