@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.llm import (
-    byte_bpe, decontamination, languages, licenses, near_duplicates, personal_data, token_store, toxicity, url_reputation,
+    byte_bpe, decontamination, languages, licenses, near_duplicates, personal_data, shards, source_divergence, token_store, toxicity,
+    url_reputation,
 )
 from thermoflow.llm.samples import labelled_sample
 from thermoflow.session import work_folder
@@ -110,3 +111,23 @@ def token_store_digest(spark: SparkSession, folder: str, tokenizers: str | None
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items whose text stands in a document, with the share of it that does."""
     return decontamination.contaminated(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+#: Shards that documents are dealt out to at first, and after they have grown.
+FEW_SHARDS, SHARDS = 12, 16
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document stands after a store of 12 shards has grown to 16 of equal size."""
+    path = work_folder(spark, "shards")
+    shards.write_shards(_table(spark, folder, "documents"), path, FEW_SHARDS)
+    shards.reshard(spark, path, SHARDS)
+    checksum = F.crc32(F.coalesce("doc.text", F.lit("")).cast("binary"))
+    return shards.read_shards(spark, path).select(
+        "doc.doc_id", "size", checksum.alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot",
+        F.lit(None).cast("int").alias("grown_shard"))
+
+
+def source_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each one apart."""
+    return source_divergence.source_divergence(_table(spark, folder, "documents"))
