@@ -3,13 +3,14 @@ to completion and restarted from its checkpoint."""
 
 import json
 import os
+import random
 
 from pyspark.sql import functions as F
 
 from thermoflow.operators import views as V
 from thermoflow.session import work_folder
-from thermoflow.streaming import jobs, sinks
-from thermoflow.streaming.sources import MessageSource, read_messages
+from thermoflow.streaming import jobs, offsets, sinks
+from thermoflow.streaming.sources import MessageSource, follow_alerts, read_messages
 
 T = 1704067200
 
@@ -165,3 +166,61 @@ def test_copies_take_no_places_in_the_recent_list(spark):
     out = f"{topic.root}/recent"
     jobs.start_recent_job(jobs.reading_candidates(topic.stream()), out, f"{topic.root}/c", available_now=True).awaitTermination()
     assert jobs.read_recent(spark, out, V.recent_readings).count() == 10
+
+
+def test_ranges_of_offsets_match_a_set(spark):
+    rng = random.Random(7)
+    batches = [{(rng.randrange(2), rng.randrange(260_000, 260_060) if rng.random() < 0.5 else 99_990 + rng.randrange(20))
+                for _ in range(30)} for _ in range(3)]
+    frame = lambda rows: spark.createDataFrame(sorted(rows), "msg_partition int, msg_offset long")
+    seen, met = None, set()
+    for batch in batches:
+        if seen is not None:
+            assert {tuple(r) for r in offsets.unseen(frame(batch), seen).collect()} == batch - met
+        own = offsets.ranges(frame(batch))
+        seen = own if seen is None else offsets.joined(own.unionByName(seen))
+        met |= batch
+        found = seen.collect()
+        assert {(r["msg_partition"], i) for r in found for i in range(r["first"], r["last"] + 1)} == met
+        assert len(found) == sum((p, i - 1) not in met for p, i in met)
+
+
+def test_a_record_that_lands_in_two_batches_is_published_once(spark):
+    topic = Topic(spark, "landed-twice")
+    topic.add([(0, "a", 95.0), (1, "a", 96.0), (2, "a", 20.0)])
+    topic.offset = 0
+    topic.add([(0, "a", 95.0), (1, "a", 96.0), (2, "a", 20.0), (3, "a", 97.0)])
+    sink = sinks.AlertSink("parquet", f"{topic.root}/published")
+    _drain(jobs.start_instant_job(topic.stream(), f"{topic.root}/instant", f"{topic.root}/c", available_now=True, publish=sink))
+    assert sorted(r["msg_offset"] for r in sinks.read_published(spark, sink).collect()) == [0, 1, 3]
+    seen = sinks.latest_version(spark, f"{topic.root}/instant/seen").collect()
+    assert [(r["msg_partition"], r["first"], r["last"]) for r in seen] == [(0, 0, 3)]
+
+
+def test_published_alerts_are_archived_once(spark):
+    topic = Topic(spark, "chain")
+    sink = sinks.AlertSink("parquet", f"{topic.root}/published")
+    archive = f"{topic.root}/archive"
+
+    def run():
+        _drain(jobs.start_window_job(topic.stream(), f"{topic.root}/window", f"{topic.root}/cw", available_now=True, publish=sink))
+        _drain(jobs.start_instant_job(topic.stream(), f"{topic.root}/instant", f"{topic.root}/ci", available_now=True, publish=sink))
+        _drain(jobs.start_alert_archive(follow_alerts(spark, sink), archive, f"{topic.root}/ca", available_now=True))
+        return {r["archive_key"]: r for r in jobs.read_archived_alerts(spark, archive).collect()}
+
+    topic.add([(0, "a", 85.0), (60, "a", 95.0), (60, None, 99.0)])
+    topic.add([(60, "a", 96.0), (900, "b", 20.0)])
+    first = run()
+    assert run() == first
+    topic.add([(1500, "b", 91.0)])
+    found = run()
+    instant = {k: (r["n_alerts"], json.loads(r["payload"])["temperature"]) for k, r in found.items() if r["kind"] == "instant"}
+    assert instant == {f"/alerts/instant/a/{T}.json": (1, 85.0), f"/alerts/instant/a/{T + 60}.json": (2, 96.0),
+                       f"/alerts/instant/b/{T + 1500}.json": (1, 91.0)}
+    windows = [k for k, r in found.items() if r["kind"] == "avg_temp"]
+    assert windows == ["/alerts/avg_temp/a/2024-01-01T00:00:00.000Z.json"]
+    assert {r["reason"] for r in spark.read.parquet(f"{archive}/quarantine").collect()} == {"missing_key"}
+    # The archive of a stream that published a batch again, under another name, stays the same.
+    again = sinks.read_published(spark, sink)
+    sinks.publish_alerts(again, sink, "again", 0)
+    assert run() == found

@@ -55,11 +55,14 @@ def parse_object(text: Column, fields: Iterable[str]) -> Column:
 def _stands_alone(text: Column) -> Column:
     """True when nothing but white space follows the first JSON value.
 
-    The parser stops after one value.  As the first of two elements of an
-    array, a value with something behind it breaks the array or adds to it.
-    Only texts that go on after a closing brace are parsed again."""
-    pair = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<variant>", _PARSE_OPTIONS)
-    return ~text.rlike(r"\}\s*\S") | F.coalesce(F.size(pair) == 2, F.lit(False))
+    The parser stops after one value.  In an array with a number behind it that
+    depends on the text, a value followed by anything breaks the array or has
+    another element in the number's place.  Only texts that go on after a
+    closing brace are parsed again."""
+    mark = F.xxhash64(text)
+    pair = F.from_json(F.concat(F.lit("["), text, F.lit(","), mark.cast("string"), F.lit("]")), "array<variant>", _PARSE_OPTIONS)
+    second = F.try_variant_get(F.get(pair, F.lit(1)), "$", "bigint")
+    return ~text.rlike(r"\}\s*\S") | F.coalesce((F.size(pair) == 2) & (second == mark), F.lit(False))
 
 
 def is_json_object(value: Column, text: Column, parsed: Column) -> Column:

@@ -105,9 +105,11 @@ INSTANT_COLUMNS = (
 )
 
 
-def instant_alerts(classified: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
+def instant_alerts(classified: DataFrame, rules: AlertRules = DEFAULT_RULES,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """One alert per HIGH or CRITICAL reading; nothing is debounced or
-    validated, so a repeated payload alerts again."""
+    validated, so a repeated payload alerts again.  ``keep`` names extra
+    columns to carry along."""
     return (
         classified.where(is_alerting(F.col("severity"), rules))
         .withColumns(
@@ -116,7 +118,7 @@ def instant_alerts(classified: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
                 "alert_timestamp": F.col("event_timestamp"),
             }
         )
-        .select(*INSTANT_COLUMNS)
+        .select(*INSTANT_COLUMNS, *keep)
     )
 
 

@@ -36,7 +36,7 @@ from thermoflow.operators import windows as W
 from thermoflow.operators.archive import latest_per_key
 from thermoflow.rules import DEFAULT_RULES, AlertRules
 from thermoflow.sources.tables import ARRIVAL_ORDER, RECORD_KEY
-from thermoflow.streaming import sinks
+from thermoflow.streaming import offsets, sinks
 
 SINGLE_WATERMARK_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
 
@@ -56,13 +56,23 @@ def classified_stream(messages: DataFrame, rules: AlertRules = DEFAULT_RULES) ->
     return R.classify_severity(decoded, rules)
 
 
-def without_copies(df: DataFrame) -> DataFrame:
-    """Drop landing copies of a record (same partition and offset).
+def new_records(batch: DataFrame, output: str, batch_id: int) -> DataFrame:
+    """The records of a batch that neither it nor an earlier one held before.
 
-    The state keeps the key of every record met: a partition may lag behind
-    the others by any time, and its first copies must not be taken for late
-    ones."""
-    return df.dropDuplicates(list(RECORD_KEY))
+    A partition may lag behind the others by any time, so no age tells a copy
+    from a late record: ``output/seen`` keeps the offsets met, as ranges."""
+    rows = batch.dropDuplicates(list(RECORD_KEY))
+    seen = sinks.latest_version(batch.sparkSession, f"{output}/seen", before=batch_id)
+    return rows if seen is None else offsets.unseen(rows, seen)
+
+
+def remember_records(batch: DataFrame, output: str, batch_id: int) -> None:
+    """Add the batch's offsets to those met; call it when its results are written."""
+    met = offsets.ranges(batch)
+    seen = sinks.latest_version(batch.sparkSession, f"{output}/seen", before=batch_id)
+    if seen is not None:
+        met = offsets.joined(met.unionByName(seen.drop("batch_id")))
+    sinks.append_batch(met, f"{output}/seen", batch_id)
 
 
 # --------------------------------------------------------------- alert job
@@ -134,18 +144,18 @@ def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
                       publish: sinks.AlertSink | None = None) -> StreamingQuery:
     """Instant alerts, encoded as topic messages, to ``output/alerts`` (and
     to ``publish`` when given).  No event-time watermark: late readings
-    still alert.  Landing copies within a micro-batch are removed here, later
-    ones by ``read_alerts``, so the job keeps no state."""
-    classified = classified_stream(messages, rules)
-    alerts = W.to_feed_shape(R.instant_alerts(classified, rules))
-
+    still alert.  A record that lands in several batches alerts once."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(_published(batch.dropDuplicates(list(RECORD_KEY))), f"{output}/alerts", batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        alerts = R.instant_alerts(new_records(batch, output, batch_id), rules, keep=("ingest_time",))
+        sinks.append_batch(_published(W.to_feed_shape(alerts, ("ingest_time",))), f"{output}/alerts", batch_id)
         if publish is not None:
             written = sinks.read_version(batch.sparkSession, f"{output}/alerts", batch_id)
             sinks.publish_alerts(written, publish, "instant", batch_id)
+        remember_records(batch, output, batch_id)
+        batch.unpersist()
 
-    return _start(alerts, write, checkpoint, available_now, "instant_alerts")
+    return _start(classified_stream(messages, rules), write, checkpoint, available_now, "instant_alerts")
 
 
 def _published(feed: DataFrame) -> DataFrame:
@@ -239,24 +249,22 @@ def start_severity_counts(messages: DataFrame, output: str, checkpoint: str,
                           rules: AlertRules = DEFAULT_RULES,
                           available_now: bool = False) -> StreamingQuery:
     """Running count of readings per (sensor, severity); every record counts
-    once, late or undecodable ones included.  Each batch appends the keys
-    whose count changed."""
-    counts = (
-        without_copies(classified_stream(messages, rules))
-        .groupBy("sensor_id", "severity")
-        .agg(F.count(F.lit(1)).alias("n_readings"))
-    )
-
+    once, late or undecodable ones included.  Each batch appends the counts of
+    its new records."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, output, batch_id)
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        counts = new_records(batch, output, batch_id).groupBy("sensor_id", "severity").agg(F.count(F.lit(1)).alias("n_readings"))
+        sinks.append_batch(counts, f"{output}/counts", batch_id)
+        remember_records(batch, output, batch_id)
+        batch.unpersist()
 
-    return _start(counts, write, checkpoint, available_now, mode="update")
+    return _start(classified_stream(messages, rules), write, checkpoint, available_now, "severity_counts")
 
 
 def read_severity_counts(spark: SparkSession, output: str) -> DataFrame:
-    df = sinks.read_output(spark, output)
-    return latest_per_key(df, ["sensor_id", "severity"], order=["batch_id"],
-                          value_cols=["n_readings"])
+    """The counts as of now.  A batch that ran twice wrote the same rows again."""
+    df = sinks.read_output(spark, f"{output}/counts").dropDuplicates()
+    return df.groupBy("sensor_id", "severity").agg(F.sum("n_readings").alias("n_readings"))
 
 
 # ------------------------------------------------------------------- taps
@@ -384,3 +392,16 @@ def read_alert_archive(spark: SparkSession, output: str) -> DataFrame:
         value_cols=["kind", "sensor_id", "event_key", "payload", "msg_partition", "msg_offset",
                     "ingest_time"],
     ).select(*ALERT_ARCHIVE_COLUMNS)
+
+
+def read_archived_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """``(kind, archive_key, sensor_id, n_alerts, payload)`` of an archive of published alerts.
+
+    Several alerts can share a key, such as those of a reading that was sent
+    twice: ``payload`` is the message whose reading arrived last.  An alert
+    that was published or archived again counts once.
+    """
+    df = sinks.read_output(spark, f"{output}/archive").dropDuplicates(["archive_key", *RECORD_KEY])
+    last = F.max_by(F.struct("kind", "sensor_id", "payload"), F.struct(*ARRIVAL_ORDER)).alias("last")
+    return df.groupBy("archive_key").agg(F.count(F.lit(1)).alias("n_alerts"), last).select(
+        "last.kind", "archive_key", "last.sensor_id", "n_alerts", "last.payload")

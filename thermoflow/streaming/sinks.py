@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+from pyspark.sql.types import StructType
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int,
@@ -48,10 +48,10 @@ def batch_ids(spark: SparkSession, path: str) -> list[int]:
 def read_output(spark: SparkSession, path: str) -> DataFrame | None:
     """Everything appended so far, with ``batch_id``; None before the first
     batch."""
-    try:
-        df = spark.read.option("basePath", path).parquet(path)
-    except AnalysisException:
+    fs, hpath = _file_system(spark, path)
+    if not fs.exists(hpath):
         return None
+    df = spark.read.option("basePath", path).parquet(path)
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
@@ -66,7 +66,14 @@ def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
 
 
 def latest_version(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The newest snapshot version (optionally older than ``before``)."""
+    """The newest snapshot version (optionally older than ``before``).
+
+    Jobs that write one in every batch find the last by its number, without
+    listing all of them."""
+    if before:
+        fs, done = _file_system(spark, f"{path}/batch_id={before - 1}/_SUCCESS")
+        if fs.exists(done):
+            return read_version(spark, path, before - 1)
     ids = [i for i in batch_ids(spark, path) if before is None or i < before]
     if not ids:
         return None
@@ -84,10 +91,17 @@ def first_emission(df: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
+#: What a folder of published alerts holds beside each message: the alert's
+#: identity and, for an instant alert, when its reading arrived.
+PUBLISHED_SCHEMA = ("alert_type string, msg_partition int, msg_offset bigint, ingest_time timestamp, "
+                    "window_start timestamp, sensor_id string, value string")
+
+
 @dataclass(frozen=True)
 class AlertSink:
     """Where published alert messages go: a Kafka topic (``options`` with
-    ``kafka.bootstrap.servers``) or a folder in a file format."""
+    ``kafka.bootstrap.servers``) or a folder.  A ``parquet`` folder also keeps
+    each alert's identity; other formats hold the messages alone."""
 
     format: str
     location: str
@@ -101,11 +115,22 @@ def publish_alerts(alerts: DataFrame, sink: AlertSink, job: str, batch_id: int)
     content).  A folder gets one subfolder for each job and batch; a batch
     that runs again after it was published adds nothing.
     """
-    messages = alerts.where(F.col("value").isNotNull()).select("value")
+    spark = alerts.sparkSession
+    messages = alerts.where(F.col("value").isNotNull())
     if sink.format == "kafka":
-        messages.write.format("kafka").options(**sink.options).option("topic", sink.location).save()
+        messages.select("value").write.format("kafka").options(**sink.options).option("topic", sink.location).save()
         return
     folder = f"{sink.location}/job={job}/batch_id={batch_id}"
-    fs, done = _file_system(alerts.sparkSession, f"{folder}/_SUCCESS")
-    if not fs.exists(done):
-        messages.write.mode("append").format(sink.format).options(**sink.options).save(folder)
+    fs, done = _file_system(spark, f"{folder}/_SUCCESS")
+    if fs.exists(done):
+        return
+    columns = ["value"]
+    if sink.format == "parquet":
+        columns = [(F.col(f.name) if f.name in alerts.columns else F.lit(None)).cast(f.dataType).alias(f.name)
+                   for f in StructType.fromDDL(PUBLISHED_SCHEMA)]
+    messages.select(*columns).write.mode("append").format(sink.format).options(**sink.options).save(folder)
+
+
+def read_published(spark: SparkSession, sink: AlertSink) -> DataFrame:
+    """All messages of a ``parquet`` folder of published alerts, with each alert's identity."""
+    return spark.read.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true").parquet(sink.location)

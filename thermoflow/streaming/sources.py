@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from thermoflow.sources.tables import MESSAGE_SCHEMA
+from thermoflow.streaming.sinks import PUBLISHED_SCHEMA, AlertSink
 
 
 @dataclass(frozen=True)
@@ -58,3 +59,16 @@ def read_messages(spark: SparkSession, source: MessageSource) -> DataFrame:
     return reader.load(source.location).select(
         "msg_partition", "msg_offset", "ingest_time", "value"
     )
+
+
+def follow_alerts(spark: SparkSession, sink: AlertSink, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A ``parquet`` folder of published alerts read as a stream of topic records.
+
+    An instant alert carries the partition, offset and arrival of its reading,
+    so alerts for the same second can be put in order; a windowed alert has none.
+    """
+    reader = spark.readStream.schema(PUBLISHED_SCHEMA).option("recursiveFileLookup", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(sink.location).select(
+        "msg_partition", "msg_offset", "ingest_time", F.col("value").cast("binary").alias("value"))
