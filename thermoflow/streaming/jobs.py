@@ -119,7 +119,7 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         sinks.append_batch(batch, output, batch_id)
         if publish is not None:
-            sinks.publish_alerts(sinks.read_version(spark, output, batch_id), publish, "window", batch_id)
+            sinks.publish_alerts(sinks.read_version(spark, output, batch_id, batch.schema), publish, "window", batch_id)
 
     # Late rows must be judged by the watermark the previous batch left, as
     # in a stream that keeps up.  Spark's chained-operator mode judges them

@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 
 def append_batch(df: DataFrame, path: str, batch_id: int,
@@ -55,10 +55,12 @@ def read_output(spark: SparkSession, path: str) -> DataFrame | None:
     return df.withColumn("batch_id", F.col("batch_id").cast("bigint"))
 
 
-def read_version(spark: SparkSession, path: str, batch_id: int) -> DataFrame:
-    """The rows one batch wrote; replayed copies collapse."""
+def read_version(spark: SparkSession, path: str, batch_id: int, schema: StructType | None = None) -> DataFrame:
+    """The rows one batch wrote; replayed copies collapse.  A known ``schema``
+    spares a look into the files."""
+    reader = spark.read.schema(StructType([*schema, StructField("batch_id", LongType())])) if schema else spark.read
     return (
-        spark.read.option("basePath", path)
+        reader.option("basePath", path)
         .parquet(f"{path}/batch_id={batch_id}")
         .withColumn("batch_id", F.col("batch_id").cast("bigint"))
         .dropDuplicates()
