@@ -28,6 +28,21 @@ def reproducible_mean(x: Column) -> Column:
     ).otherwise(F.avg(x))
 
 
+def mean_parts(x: Column) -> list[Column]:
+    """Aggregates of one part of a group, from which ``mean_of_parts`` gives
+    the whole group's ``reproducible_mean``."""
+    as_dec = x.try_cast(EXACT_SUM_TYPE)
+    as_dec = F.when(as_dec.cast("double") == x, as_dec)
+    return [F.count(x).alias("_n"), F.count(as_dec).alias("_n_exact"), F.sum(as_dec).alias("_exact"), F.sum(x).alias("_sum")]
+
+
+def mean_of_parts() -> Column:
+    """The mean over parts that ``mean_parts`` summed up."""
+    n = F.sum("_n")
+    whole = F.when(F.sum("_n_exact") == n, F.sum("_exact").cast("double")).otherwise(F.sum("_sum"))
+    return F.try_divide(whole, n)
+
+
 def round1_half_away(x: Column) -> Column:
     """Round to one decimal on the exact binary value, halves away from zero.
 

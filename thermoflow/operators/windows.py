@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from thermoflow.functions import timefmt
-from thermoflow.functions.numeric import reproducible_mean
+from thermoflow.functions.numeric import mean_of_parts, mean_parts, reproducible_mean
 from thermoflow.operators.readings import (
     INSTANT_COLUMNS,
     MAX_EPOCH_SECONDS,
@@ -93,22 +93,34 @@ def window_stats(classified: DataFrame, rules: AlertRules = DEFAULT_RULES,
 
 def sliding_stats(classified: DataFrame, size: str = "5 minutes", slide: str = "1 minute",
                   rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """Moving window statistics: every row joins each window of length
-    ``size`` whose start is a multiple of ``slide`` and that contains it."""
+    """Moving window statistics: every row belongs to each window of length
+    ``size`` whose start is a multiple of ``slide`` and that contains it.
+
+    Readings are first summed up in panes of ``slide``, and a window adds up
+    the panes it covers, so no reading is copied.  ``size`` is a multiple of
+    ``slide``."""
     size_s, slide_s = duration_seconds(size), duration_seconds(slide)
-    per_row = -(-size_s // slide_s)
+    if size_s % slide_s:
+        raise ValueError(f"{size} is no multiple of {slide}")
     sec = _event_seconds(classified)
-    last_start = sec - F.pmod(sec, F.lit(slide_s))
-    starts = classified.where(_has_event_time()).withColumn(
-        "_ws",
-        F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(per_row - 1)),
-                        lambda k: last_start - k * slide_s)
-        ),
-    ).where(F.col("_ws") + size_s > _event_seconds(classified))
+    panes = (
+        classified.where(_has_event_time())
+        .groupBy((sec - F.pmod(sec, F.lit(slide_s))).alias("_pane"), "sensor_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(is_alerting(F.col("severity"), rules)).alias("_alerting"),
+            *mean_parts(F.col("temperature")),
+        )
+    )
+    starts = F.sequence(F.col("_pane") - (size_s - slide_s), F.col("_pane"), F.lit(slide_s).cast("bigint"))
     return (
-        starts.groupBy("_ws", "sensor_id")
-        .agg(*window_aggregates(rules))
+        panes.withColumn("_ws", F.explode(starts))
+        .groupBy("_ws", "sensor_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            mean_of_parts().alias("avg_temp"),
+            (F.sum("_alerting") / F.sum("n_rows")).alias("alert_ratio"),
+        )
         .select(
             F.timestamp_seconds("_ws").alias("window_start"),
             F.timestamp_seconds(F.col("_ws") + size_s).alias("window_end"),

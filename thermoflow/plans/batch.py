@@ -24,6 +24,7 @@ from thermoflow.operators import rules as RU
 from thermoflow.operators import views as V
 from thermoflow.operators import watermark as WM
 from thermoflow.operators import windows as W
+from thermoflow.plans import history
 from thermoflow.rules import DEFAULT_RULES
 from thermoflow.sources import tables as S
 from thermoflow.session import work_folder
@@ -396,3 +397,20 @@ FROM archive_files
 WHERE starts_with(path, '/temperature_data/')
 GROUP BY 1
 """
+
+
+def clean_history(spark: SparkSession, base: str) -> DataFrame:
+    """The clean reading history of archive and topic, published as a whole."""
+    store = work_folder(spark, "readings")
+    history.extend_store(store, S.reading_messages(spark, base), S.archive_files(spark, base))
+    return history.publish_history(spark, store)
+
+
+def history_statistics(spark: SparkSession, base: str) -> DataFrame:
+    """Hourly, daily and monthly statistics, from the archive first and then from what the topic adds."""
+    store = work_folder(spark, "readings")
+    messages, files = S.reading_messages(spark, base), S.archive_files(spark, base)
+    for new in (messages.limit(0), messages):
+        run = history.extend_store(store, new, files)
+        history.refresh_statistics(spark, store, run)
+    return history.read_statistics(spark, store)

@@ -82,6 +82,18 @@ def latest_version(spark: SparkSession, path: str, before: int | None = None) ->
     return read_version(spark, path, ids[-1])
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """The batches under ``path`` that were written to their end."""
+    fs, found = _file_system(spark, f"{path}/batch_id=*/_SUCCESS")
+    return sorted(int(s.getPath().getParent().getName().split("=", 1)[1]) for s in fs.globStatus(found) or [])
+
+
+def complete_version(spark: SparkSession, path: str) -> DataFrame | None:
+    """The newest version that was written to its end; None if there is none."""
+    ids = complete_batches(spark, path)
+    return read_version(spark, path, ids[-1]) if ids else None
+
+
 def first_emission(df: DataFrame, key: list[str]) -> DataFrame:
     """One row per key from the earliest batch that wrote it; replays of a
     batch wrote identical rows, which collapse here."""
