@@ -195,10 +195,10 @@ def test_languages_of_mixed_text(spark):
     rng = random.Random(2)
     make = lambda lang, n: " ".join("".join(rng.choice(words[lang]) for _ in range(6)) for _ in range(n))
     model = languages.learn(spark.createDataFrame([(make(x, 40), x) for x in words for _ in range(30)], "text string, label string"))
-    texts = [make("aa", 30) + " " + make("bb", 50), make("cc", 3), make("bb", 900), None, "", "12 !!"]
+    texts = [make("aa", 30) + " " + make("bb", 50), make("cc", 3), make("bb", 900), None, "", "12 !!", "\u0301 12 \u0301\u0301"]
     rows = languages.language_spans(table(spark, texts), model).withColumn("main", languages.main_language("spans")).collect()
     found = {r["doc_id"]: (r["main"]["lang"], [s["lang"] for s in r["spans"]]) for r in rows}
-    assert found == {0: ("bb", ["aa", "bb"]), 1: ("cc", ["cc"]), 2: ("bb", ["bb"]), 3: ("und", []), 4: ("und", []), 5: ("und", [])}
+    assert found == {0: ("bb", ["aa", "bb"]), 1: ("cc", ["cc"]), 2: ("bb", ["bb"]), 3: ("und", []), 4: ("und", []), 5: ("und", []), 6: ("und", [])}
 
 
 def test_best_path_matches_a_plain_viterbi(monkeypatch):

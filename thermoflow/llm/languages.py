@@ -36,14 +36,15 @@ USES = 0.02
 
 
 @cache
-def _letters() -> np.ndarray:
-    """Lower-case form of every letter, 0 for other code points."""
-    out = np.zeros(0x110000, np.uint32)
+def _letters() -> tuple[np.ndarray, np.ndarray]:
+    """Lower-case form of every letter or mark, 0 for other code points; and which are letters."""
+    out, letter = np.zeros(0x110000, np.uint32), np.zeros(0x110000, bool)
     for code in range(0x110000):
-        if unicodedata.category(char := chr(code))[0] in "LM":
+        if (kind := unicodedata.category(char := chr(code))[0]) in "LM":
             low = char.lower()
             out[code] = ord(low) if len(low) == 1 else code
-    return out
+            letter[code] = kind == "L"
+    return out, letter
 
 
 def read_words(texts: list[str]) -> tuple[np.ndarray, ...]:
@@ -52,12 +53,17 @@ def read_words(texts: list[str]) -> tuple[np.ndarray, ...]:
     size = np.array([len(t) + 1 for t in texts])
     heads = size.cumsum() - size
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
-    low = _letters()[codes]
+    lower, letter = _letters()
+    low = lower[codes]
     padded = np.concatenate([[0], low, [0]]).astype(np.uint64)
     runs = mix(padded[:-2] | padded[1:-1] << np.uint64(21) | padded[2:] << np.uint64(42)) % np.uint64(SLOTS)
     inside = low > 0
     edge = np.diff(np.concatenate([[False], inside]).astype(np.int8))
     starts, ends = np.flatnonzero(edge == 1), np.flatnonzero(edge == -1)
+    if len(starts):
+        # Marks alone are no word.
+        word = np.logical_or.reduceat(letter[codes], starts)
+        starts, ends = starts[word], ends[word]
     script = np.array(list(SCRIPTS.values()))[np.searchsorted(list(SCRIPTS), low[starts], "right") - 1]
     return runs, starts, ends, script, np.searchsorted(starts, np.append(heads, len(codes))), heads
 
