@@ -103,7 +103,7 @@ def test_history_and_statistics_do_not_depend_on_the_runs(spark):
     assert {r["reason"]: r["count"] for r in stored.groupBy("reason").count().collect()} == reasons
     found = {(r["sensor_id"], int(r["event_time"].timestamp())): (r["temperature"], r["humidity"]) for r in P.publish_history(spark, store).collect()}
     assert found == {k: (t, None if h == -math.inf else h) for k, (_, t, h) in kept.items()}
-    own = {(r["grain"], r["sensor_id"], r["period_start"].replace(tzinfo=timezone.utc)): (
+    own = {(r["grain"], r["sensor_id"], r["period_start"].astimezone(timezone.utc)): (
         r["n_readings"], r["min_temp"], r["max_temp"], round(r["avg_temp"], 9), round(r["hot_share"], 9),
         None if r["avg_humidity"] is None else round(r["avg_humidity"], 9)) for r in P.read_statistics(spark, store).collect()}
     assert own == statistics(kept)
