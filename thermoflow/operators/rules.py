@@ -106,6 +106,19 @@ def rule_severity() -> Column:
     )
 
 
+def alerting_windows(windows: DataFrame, intervals: DataFrame) -> DataFrame:
+    """The windows whose mean or HIGH/CRITICAL share exceeds their rule's own
+    thresholds (``_mean_own``, ``_ratio_own``) or, where those are null, the
+    default's in force at the window start."""
+    windows = with_default(windows, intervals, F.col("window_start"))
+    mean_t = F.coalesce(F.col("_mean_own"), F.col("d_rule")["mean_above"])
+    ratio_t = F.coalesce(F.col("_ratio_own"), F.col("d_rule")["ratio_above"])
+    fires = F.coalesce(F.col("avg_temp") > mean_t, F.lit(False)) | F.coalesce(
+        F.col("alert_ratio") > ratio_t, F.lit(False)
+    )
+    return windows.where(fires).withColumn("alert_type", F.lit("windowed_alert"))
+
+
 def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
     """The alert feed with thresholds and window sizes from ``rules``.
 
@@ -146,13 +159,7 @@ def custom_threshold_alerts(readings: DataFrame, rules: DataFrame) -> DataFrame:
             }
         )
     )
-    windows = with_default(windows, intervals, F.col("window_start"))
-    mean_t = F.coalesce(F.col("_mean_own"), F.col("d_rule")["mean_above"])
-    ratio_t = F.coalesce(F.col("_ratio_own"), F.col("d_rule")["ratio_above"])
-    fires = F.coalesce(F.col("avg_temp") > mean_t, F.lit(False)) | F.coalesce(
-        F.col("alert_ratio") > ratio_t, F.lit(False)
-    )
-    windowed = windows.where(fires).withColumn("alert_type", F.lit("windowed_alert"))
+    windowed = alerting_windows(windows, intervals)
     feed = to_feed_shape(instant, ("rule_id",)).unionByName(
         to_feed_shape(windowed, ("rule_id",))
     )
