@@ -37,6 +37,8 @@ NOTICES = {
 TELLING = {("gnu", "general"), ("gnu", "lesser"), ("gnu", "affero")}
 #: Share of a notice's pairs that must be found, and how far its diagonals may lie apart.
 SHARE, APART = 0.85, 3
+#: Matches put in order at once; spares a text full of notices from carrying them all along.
+STRETCH = 256
 
 
 def _pairs(words: list[str]) -> list[tuple[str, str]]:
@@ -80,9 +82,18 @@ def _in_order(hits: Column, pairs: Column, telling: Column) -> Column:
         return F.when(whole & apart, F.concat(spans, F.array(own))).when(
             whole & (own["n"] > last["n"]), F.concat(F.slice(spans, 1, F.size(spans) - 1), F.array(own))).otherwise(spans)
 
+    def stretch(state: Column, at: Column) -> Column:
+        """The next matches; of the spans found before, only the last can still change."""
+        begun = F.struct(state["open"].alias("open"), state["found"].alias("found"))
+        return once(F.aggregate(F.slice(hits, at, STRETCH), begun, extend), lambda own: F.struct(
+            own["open"].alias("open"), F.slice(own["found"], -1, 1).alias("found"),
+            F.when(F.size(own["found"]) > 1, F.concat(state["done"], F.slice(own["found"], F.lit(1), F.size(own["found"]) - 1)))
+            .otherwise(state["done"]).alias("done")))
+
     none = F.array().cast(f"array<{link}>")
-    return F.aggregate(hits, F.struct(none.alias("open"), none.alias("found")), extend, lambda state: F.transform(
-        state["found"], lambda s: F.struct(s["start"].alias("start"), (s["n"] / pairs).alias("share"))))
+    starts = F.when(F.size(hits) > 0, F.sequence(F.lit(1), F.size(hits), F.lit(STRETCH))).otherwise(F.array().cast("array<int>"))
+    return F.aggregate(starts, F.struct(none.alias("open"), none.alias("found"), none.alias("done")), stretch, lambda state: F.transform(
+        F.concat(state["done"], state["found"]), lambda s: F.struct(s["start"].alias("start"), (s["n"] / pairs).alias("share"))))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text", phrases: dict[str, str] = PHRASES,
