@@ -49,9 +49,17 @@ def matching_rule(host: Column | str, path: Column | str, rules: Mapping[str, st
 
 
 def _with_levels(table: DataFrame) -> DataFrame:
-    """Registered domain and suffix of each host; a host of one label is its own."""
+    """Registered domain and suffix of each host; a host of one label is its own.
+
+    User names and ports don't count.  A numeric address is its own domain, and
+    all of these share the empty suffix: machines with like numbers needn't
+    belong together.
+    """
     names = rf"([^.]+\.)?((?:(?:{SECOND_LEVEL})\.[^.]{{2}}|[^.]*))$"
-    return table.withColumn("domain", F.regexp_extract("host", names, 0)).withColumn("suffix", F.regexp_extract("host", names, 2))
+    name = F.regexp_replace("host", r"^.*@|:[0-9]*$", "")
+    numeric = name.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+    return table.withColumn("domain", F.when(numeric, name).otherwise(F.regexp_extract(name, names, 0))).withColumn(
+        "suffix", F.when(numeric, "").otherwise(F.regexp_extract(name, names, 2)))
 
 
 def reputation(outcomes: DataFrame) -> DataFrame:
