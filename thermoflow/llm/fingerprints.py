@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 #: One hash in so many is kept.
 FRACTION = 16
 LEAST = 32
+#: Runs without white space that are longer than this are read character by character.
+LONGEST_WORD = 40
 _RANGE = 1 << 63
 BELOW = -_RANGE + 2 * _RANGE // FRACTION
 
@@ -30,13 +32,21 @@ def fingerprint(text: Column | str) -> Column:
 
     Words are what single white space of any kind divides; shorter runs at the
     end of a text count as well, so every text has a shingle, the empty one
-    too.  Null counts as empty.  Equal texts have equal fingerprints.
+    too.  In scripts that put no space between words, and in other runs of over
+    ``LONGEST_WORD`` characters, each character is a word.  Null counts as
+    empty.  Equal texts have equal fingerprints.
     """
-    words = F.split(F.coalesce(text, F.lit("")), r"\s")
+    words = _once(F.split(F.coalesce(text, F.lit("")), r"\s"), _by_character)
     shingles = _once(words, lambda own: F.transform(own, lambda w, i: F.xxhash64(w, F.get(own, i + 1), F.get(own, i + 2))))
     return _cut(F.array_distinct(shingles), F.lit(_RANGE - 1))
 
 
+def _by_character(words: Column) -> Column:
+    """The words, with very long ones taken apart."""
+    long = lambda w: F.char_length(w) > LONGEST_WORD
+    return F.when(F.exists(words, long), F.flatten(F.transform(words, lambda w: F.when(long(w), F.split(w, "")).otherwise(F.array(w))))).otherwise(words)
+
+
 def _cut(hashes: Column, limit: Column) -> Column:
     """The fingerprint of distinct hashes that are complete up to ``limit``."""
     def choose(every: Column) -> Column:
