@@ -279,3 +279,34 @@ def test_fingerprints_merge_and_find_short_texts_in_long_ones(spark):
     assert found[n, n + 2][2] > 0.9 and found[n, n + 3][2] == 0 and found[n + 1, n + 2][2] > 0.9
     assert set(found[n + 1, n][3]) <= set(found[n + 1, n + 2][4]) | set(found[n, n][4])
     assert zlib.crc32(repr(found[n, n][4]).encode()) == zlib.crc32(repr(found[n, n][3]).encode())
+
+
+def test_a_text_full_of_notices_is_read_in_stretches(spark):
+    notices = ["all rights reserved " * 4000, "all rights all rights reserved " * 300]
+    found = {r["doc_id"]: [s["start"] for s in r["notices"]] for r in licenses.scan_licenses(table(spark, notices)).collect()}
+    assert found == {0: list(range(0, 12000, 3)), 1: list(range(2, 1500, 5))}
+
+
+def test_numeric_hosts_share_no_domain_and_ports_do_not_count(spark):
+    outcomes = spark.createDataFrame(
+        [("10.0.0.1", 100.0, 100), ("10.1.0.1", 0.0, 0), ("a.shop.co.uk:8080", 50.0, 100), ("me@b.shop.co.uk", 0.0, 0), ("[::1]:80", 0.0, 0)]
+        + [(f"h{i}.good.com", 0.0, 100) for i in range(9)], "host string, bad double, n long")
+    rows = {r["host"]: r for r in url_reputation.reputation(outcomes).collect()}
+    levels = {h: (rows[h]["domain"], rows[h]["suffix"]) for h in rows if "good" not in h}
+    assert levels == {"10.0.0.1": ("10.0.0.1", ""), "10.1.0.1": ("10.1.0.1", ""), "a.shop.co.uk:8080": ("shop.co.uk", "co.uk"),
+                      "me@b.shop.co.uk": ("shop.co.uk", "co.uk"), "[::1]:80": ("[::1]", "")}
+
+
+def test_texts_without_spaces_have_fingerprints_that_compare(spark):
+    rng = random.Random(3)
+    text = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(900))
+    other = "".join(chr(0x4E00 + rng.randrange(3000)) for _ in range(900))
+    pairs = spark.createDataFrame([(text, text[:600] + other[:300]), (text, other)], "a string, b string")
+    like = [r[0] for r in pairs.select(fingerprints.containment(fingerprints.fingerprint("a"), fingerprints.fingerprint("b"))).collect()]
+    assert 0.4 < like[0] < 0.9 and like[1] == 0
+
+
+def test_speech_after_a_colon_is_reported():
+    model = toxicity.Model({"idiot": 1.0}, (0.0,) * (toxicity.FEATURES + 1))
+    assert (model.features('She said: "you idiot"') == model.features("She said you idiot")).all()
+    assert model.features("She said. You idiot")[3] == 0 < model.features("She said: you idiot")[3]

@@ -37,7 +37,9 @@ NEGATIONS = "not no never isn't aren't nicht kein keine nie pas jamais nunca jam
 REPORTS = "said says called calls wrote quoted sagte nannte schrieb dit disait appelé dijo llamó escribió".split()
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
-CLAUSE_END = re.compile(r"[.!?;:\n]")
+#: What ends a clause.  What follows a colon belongs to what introduces it, such as reported speech.
+ENDS = ".!?;\n"
+CLAUSE_END = re.compile(f"[{ENDS}]")
 
 #: A transducer: the states after a word of some class, and what a state adds to a match.
 Transducer = tuple[Callable[[int, str], int], Callable[[int], int]]
@@ -112,7 +114,7 @@ class Model:
             start = end + 1 - size
             if start < done or text[start - 1:start].isalpha() or text[end + 1:end + 2].isalpha():
                 continue
-            begin = max(text.rfind(mark, done, start) for mark in ".!?;:\n") + 1
+            begin = max(text.rfind(mark, done, start) for mark in ENDS) + 1
             stop = CLAUSE_END.search(text, end)
             begin, done = max(begin, done), stop.start() if stop else len(text)
             words = WORD.findall(text, begin, done)
