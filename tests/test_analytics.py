@@ -1,6 +1,8 @@
 """Fleet analytics against brute-force statements of their definitions."""
 
 import math
+import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -221,3 +223,29 @@ def test_means_keep_more_than_ten_decimals(spark):
     readings = _readings(spark, [(0, "a", 75.00000000001), (1, "a", 75.00000000001), (0, "b", 75.1), (1, "b", 75.2)])
     got = {r.sensor_id: r.m for r in readings.groupBy("sensor_id").agg(reproducible_mean(F.col("temperature")).alias("m")).collect()}
     assert got["a"] > 75 and got["b"] == 75.15
+
+
+def test_percentiles_of_groups_match_sorted_lists(spark):
+    rng = random.Random(11)
+    groups = {"hot": 3000, "small": 7, "one": 1, "nulls": 40}
+    rows = [(g, None if g == "nulls" and i % 2 else rng.choice([-1.5, 0.25, rng.randrange(-50, 50) / 8, rng.random()]))
+            for g, n in groups.items() for i in range(n)]
+    ps = {"low": 0.01, "half": 0.5, "high": 0.95, "all": 1.0}
+    found = AN.exact_percentiles(spark.createDataFrame(rows, "g string, v double").repartition(5), ["g"], "v", ps)
+    for r in found.collect():
+        values = sorted((v for g, v in rows if g == r["g"]), key=lambda v: (v is not None, v))
+        assert r["n_rows"] == len(values) and r["max"] == values[-1]
+        assert [r[name] for name in ps] == [values[math.ceil(p * len(values)) - 1] for p in ps.values()]
+
+
+def test_percentiles_gather_no_group_in_one_task(spark):
+    rows = spark.range(10).select((F.col("id") % 2).alias("g"), F.col("id").cast("double").alias("v"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = AN.exact_percentiles(rows, ["g"], "v", {"half": 0.5})._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "rangepartitioning" not in plan
+    # Rows are added up before every shuffle by group alone.
+    exchanged = re.findall(r"Exchange hashpartitioning\(g#\d+L?, \d+\).*\n[ :|+-]*(?:\*\(\d+\) )?(\w+)", plan)
+    assert exchanged and set(exchanged) == {"HashAggregate"}

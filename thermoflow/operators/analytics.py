@@ -5,6 +5,8 @@ aggregates."""
 from __future__ import annotations
 
 import unicodedata
+from functools import reduce
+from operator import or_
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +17,6 @@ from thermoflow.functions import json as J
 from thermoflow.functions import timefmt
 from thermoflow.functions.numeric import reproducible_mean
 from thermoflow.operators.readings import READING_KEYS
-from thermoflow.session import checkpoint_root
 from thermoflow.sources.tables import RECORD_KEY
 
 
@@ -148,37 +149,9 @@ def duplicate_alert_report(records: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank(x: Column, p: float, n: Column) -> Column:
-    """Marks the row holding the nearest-rank ``p`` percentile."""
-    return x == F.ceil(F.lit(p) * n)
-
-
-def rank_within_groups(df: DataFrame, group: list[str], value: str) -> DataFrame:
-    """Add ``_rank``, 1 to n within each group in ascending ``value``, without
-    gathering a group in one task.
-
-    A global sort range-partitions the rows on (group, value), so a large
-    group is split across many tasks.  The sorted rows are checkpointed (so
-    partition boundaries stay fixed); per (partition, group) the row count
-    becomes an offset with a running sum over those small per-partition
-    rows, and a row's rank is its group's offset in its partition plus its
-    position inside that partition.
-    """
-    checkpoint_root(df.sparkSession)
-    ordered = (
-        df.orderBy(*[F.col(g) for g in group], F.col(value))
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    per_part = ordered.groupBy("_pid", *group).agg(
-        F.count(F.lit(1)).alias("_c"), F.min("_mid").alias("_first")
-    )
-    before = Window.partitionBy(*group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_before", F.coalesce(F.sum("_c").over(before), F.lit(0)))
-    return ordered.join(offsets, ["_pid", *group]).withColumn(
-        "_rank", F.col("_before") + F.col("_mid") - F.col("_first") + 1
-    ).drop("_pid", "_mid", "_c", "_first", "_before")
+def _holds(rank: Column) -> Column:
+    """Whether a rank lies among the ``_c`` rows that end at place ``_end``."""
+    return (rank > F.col("_end") - F.col("_c")) & (rank <= F.col("_end"))
 
 
 def exact_percentiles(df: DataFrame, group: list[str], value: str,
@@ -186,24 +159,30 @@ def exact_percentiles(df: DataFrame, group: list[str], value: str,
     """Nearest-rank percentiles (the k-th smallest value, k = ceil(p n))
     per group, plus the group's row count, maximum and ``extra`` aggregates.
 
-    Counts come from an algebraic aggregate; ranks from
-    ``rank_within_groups``, so a group holding a large share of the rows
-    is ranked by many tasks.  The picked rows (a few per group) are reduced
-    with conditional aggregates.
+    Equal values are counted first, then the values of each whole number.  Running
+    sums over these counts tell which whole number holds a rank, and only its
+    values are put in order.  So no task gets a group's rows: one orders whole
+    numbers, or the values between two of them (a million for times in
+    microseconds).  Null values come first.
     """
     stats = df.groupBy(*group).agg(
         F.count(F.lit(1)).alias("n_rows"), F.max(value).alias("max"), *extra
     )
-    ranked = rank_within_groups(df.select(*group, value), group, value).join(
-        stats.select(*group, "n_rows"), group
-    )
-    picks = ranked.groupBy(*group).agg(
-        *[
-            F.max(F.when(nearest_rank(F.col("_rank"), p, F.col("n_rows")), F.col(value))).alias(name)
-            for name, p in ps.items()
-        ]
-    )
-    return stats.join(picks, group)
+    counts = df.groupBy(*group, F.floor(value).alias("_whole"), value).agg(F.count(F.lit(1)).alias("_c"))
+    wholes = counts.groupBy(*group, "_whole").agg(F.sum("_c").alias("_c"))
+    of_group, upto = Window.partitionBy(*group), Window.unboundedPreceding
+    wholes = wholes.withColumns({
+        "_n": F.sum("_c").over(of_group),
+        "_end": F.sum("_c").over(of_group.orderBy("_whole").rowsBetween(upto, 0)),
+    })
+    rank = {name: F.ceil(F.lit(p) * F.col("_n")) for name, p in ps.items()}
+    holding = wholes.where(reduce(or_, [_holds(r) for r in rank.values()])).select(
+        *group, "_whole", "_n", (F.col("_end") - F.col("_c")).alias("_before"))
+    in_order = Window.partitionBy(*group, "_whole").orderBy(value).rowsBetween(upto, 0)
+    values = counts.join(holding, [*group, "_whole"]).withColumn("_end", F.col("_before") + F.sum("_c").over(in_order))
+    picks = values.groupBy(*group).agg(
+        *[F.max(F.when(_holds(r), F.col(value))).alias(name) for name, r in rank.items()])
+    return stats.join(picks, group, "left")
 
 
 def ingest_lag_stats(readings: DataFrame) -> DataFrame:
