@@ -55,8 +55,8 @@ class Topic:
         os.utime(dst, (1_700_000_000 + self.n, 1_700_000_000 + self.n))
         self.n += 1
 
-    def stream(self):
-        return read_messages(self.spark, MessageSource("parquet", self.dir, max_files_per_trigger=1))
+    def stream(self, files=1):
+        return read_messages(self.spark, MessageSource("parquet", self.dir, max_files_per_trigger=files))
 
 
 def _drain(query):
@@ -139,6 +139,18 @@ def test_backlog_drained_in_one_run_judges_late_rows_like_a_live_stream(spark):
     assert [m["sensor_id"] for m in published] == ["a"] and published[0]["avg_temp"] == 85.0
 
 
+def test_hours_read_in_one_batch_close_windows_one_by_one(spark):
+    topic = Topic(spark, "stream-hours")
+    for rows in STEPS:
+        topic.add(rows)
+    for files in (3, len(STEPS)):
+        out = f"{topic.root}/by-{files}"
+        _drain(jobs.start_window_job(topic.stream(files), out, f"{out}-checkpoint", available_now=True))
+        stats = jobs.read_window_stats(spark, out).collect()
+        assert [(r.sensor_id, r.n_rows, r.avg_temp) for r in stats] == [("a", 3, 85.0)]
+        assert int(stats[0].closed_in.timestamp()) == T + 3 * 3600
+
+
 def test_a_replayed_batch_publishes_nothing_twice(spark):
     sink = sinks.AlertSink("text", f"{work_folder(spark, 'published')}/topic")
     alerts = spark.createDataFrame([("one",), (None,), ("two",)], "value string")

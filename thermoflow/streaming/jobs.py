@@ -36,9 +36,7 @@ from thermoflow.operators import windows as W
 from thermoflow.operators.archive import latest_per_key
 from thermoflow.rules import DEFAULT_RULES, AlertRules
 from thermoflow.sources.tables import ARRIVAL_ORDER, RECORD_KEY
-from thermoflow.streaming import offsets, sinks
-
-SINGLE_WATERMARK_KEY = "spark.sql.streaming.statefulOperator.allowMultiple"
+from thermoflow.streaming import offsets, open_windows, sinks
 
 
 def _start(df: DataFrame, writer: Callable[[DataFrame, int], None], checkpoint: str,
@@ -78,65 +76,45 @@ def remember_records(batch: DataFrame, output: str, batch_id: int) -> None:
 # --------------------------------------------------------------- alert job
 
 
-def window_stats_stream(classified: DataFrame, rules: AlertRules = DEFAULT_RULES) -> DataFrame:
-    """Streaming window statistics, append mode.
+def start_window_job(messages: DataFrame, output: str, checkpoint: str,
+                     rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
+                     publish: sinks.AlertSink | None = None, step: str = "1 hour") -> StreamingQuery:
+    """Closed windows to ``output/emitted``: their statistics, the step of
+    arrival that closed them (``closed_in``) and, for windows that break the
+    rules, the alert message published for them in ``value`` (null otherwise).
+    With ``publish`` the messages also go to the alert topic or folder.
 
     The watermark trails the greatest event time by ``rules.watermark``.  A
-    row whose window already closed is dropped (deduplication keyed on the
-    window uses the same rule), and each window leaves state once, when
-    ``window_end <= watermark``.  Deduplicating on (record, window) removes
-    landing copies with state that the watermark bounds.
+    reading whose window closed before its step of arrival is dropped, and each
+    window is emitted once, when ``window_end <= watermark``.
     """
-    timed = (
-        classified.where(F.col("event_time").isNotNull())
-        .withWatermark("event_time", rules.watermark)
-        .withColumn("window", F.window("event_time", rules.window))
-    )
-    once = timed.dropDuplicates([*RECORD_KEY, "window"])
-    return once.groupBy("window", "sensor_id").agg(*W.window_aggregates(rules)).select(
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "sensor_id",
-        "n_rows",
-        "avg_temp",
-        "alert_ratio",
-    )
-
-
-def start_window_job(messages: DataFrame, output: str, checkpoint: str,
-                     rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
-                     publish: sinks.AlertSink | None = None) -> StreamingQuery:
-    """Emitted windows to ``output``: their statistics and, for windows that
-    break the rules, the alert message published for them in ``value``
-    (null otherwise).  One append per micro-batch; with ``publish`` the
-    messages also go to the alert topic or folder."""
-    stats = window_stats_stream(classified_stream(messages, rules), rules)
-    alerting = W.alert_condition(rules)
-    published = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
-        "value", F.when(alerting, A.windowed_value())
-    ).withColumn("alert_type", F.when(alerting, F.col("alert_type")))
+    size = F.lit(W.duration_seconds(rules.window)).cast("bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_batch(batch, output, batch_id)
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        timed = new_records(batch, output, batch_id).where(F.col("event_time").isNotNull())
+        timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
+        marks = open_windows.watermarks(spark, timed, output, batch_id, rules.watermark, step)
+        closed = open_windows.add_up(timed, size, marks, output, batch_id, step, rules=rules)
+        stats = open_windows.with_closing_step(closed, marks).select(
+            F.timestamp_seconds("_ws").alias("window_start"),
+            F.timestamp_seconds(open_windows.window_end()).alias("window_end"),
+            "sensor_id", "n_rows", "avg_temp", "alert_ratio", "closed_in")
+        alerting = W.alert_condition(rules)
+        emitted = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
+            "value", F.when(alerting, A.windowed_value())
+        ).withColumn("alert_type", F.when(alerting, F.col("alert_type")))
+        sinks.append_batch(emitted, f"{output}/emitted", batch_id)
         if publish is not None:
-            sinks.publish_alerts(sinks.read_version(spark, output, batch_id, batch.schema), publish, "window", batch_id)
-
-    # Late rows must be judged by the watermark the previous batch left, as
-    # in a stream that keeps up.  Spark's chained-operator mode judges them
-    # against the watermark of the batch before that whenever it drains a
-    # backlog without an idle batch in between; single-watermark mode makes
-    # both stateful steps filter and evict with the same, current watermark.
-    # A streaming query keeps the settings it started with.
-    spark = messages.sparkSession
-    old = spark.conf.get(SINGLE_WATERMARK_KEY, None)
-    spark.conf.set(SINGLE_WATERMARK_KEY, "false")
-    try:
-        return _start(published, write, checkpoint, available_now, "window_alerts")
-    finally:
-        if old is None:
-            spark.conf.unset(SINGLE_WATERMARK_KEY)
-        else:
-            spark.conf.set(SINGLE_WATERMARK_KEY, old)
+            written = sinks.read_version(spark, f"{output}/emitted", batch_id, emitted.schema)
+            sinks.publish_alerts(written, publish, "window", batch_id)
+        open_windows.keep_watermark(spark, marks, output, batch_id)
+        remember_records(batch, output, batch_id)
+        timed.unpersist()
+        batch.unpersist()
+
+    return _start(classified_stream(messages, rules), write, checkpoint, available_now, "window_alerts")
 
 
 def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
@@ -168,7 +146,7 @@ ALERT_KEY = ["alert_type", "msg_partition", "msg_offset", "window_start", "senso
 
 def read_window_stats(spark: SparkSession, window_output: str) -> DataFrame:
     """Emitted windows with the micro-batch that emitted them."""
-    df = sinks.read_output(spark, window_output)
+    df = sinks.read_output(spark, f"{window_output}/emitted")
     return sinks.first_emission(df, ["window_start", "sensor_id"])
 
 

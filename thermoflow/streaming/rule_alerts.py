@@ -2,39 +2,31 @@
 
 Every micro-batch reads the rules anew, grades its readings by them and adds
 the readings to the open windows of their rules, each as long as its rule says.
-What is kept from batch to batch is one row of sums for each open window and
-the watermark, so the state does not grow with the readings.
+What is kept from batch to batch is described in ``open_windows``.
 
 A reading whose clock runs ahead raises its instant alert, but neither joins a
 window nor moves the watermark: one sensor with a wrong clock would otherwise
 close the windows of all others.
-
-The watermark advances at the end of each micro-batch and, within one, at the
-end of each ``step`` of arrival.  A backlog read in large batches therefore
-gives the alerts that the job would have raised had it kept up.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from thermoflow.functions.numeric import mean_of_parts, mean_parts
 from thermoflow.operators import alerts as A
 from thermoflow.operators import readings as R
 from thermoflow.operators import rules as rule_table
-from thermoflow.operators.watermark import batch_start, batch_watermarks
 from thermoflow.operators.windows import FEED_COLUMNS, duration_seconds, to_feed_shape
 from thermoflow.rules import DEFAULT_RULES
-from thermoflow.streaming import jobs, sinks
+from thermoflow.streaming import jobs, open_windows, sinks
 
-#: A window that readings join: its sensor, rule, start and length in seconds.
-WINDOW_KEY = ("sensor_id", "rule_id", "_ws", "_size")
+#: A window that readings join, for each rule.
+WINDOW_KEY = ("rule_id", *open_windows.WINDOW_KEY)
 ALERT_KEY = [*jobs.ALERT_KEY, "rule_id"]
 
 # How far a reading's clock may run ahead of its arrival.
@@ -61,25 +53,15 @@ def start_rule_alerts(messages: DataFrame, rules: Callable[[], DataFrame], outpu
         timed = jobs.new_records(batch, output, batch_id).where(F.col("event_time").isNotNull())
         timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
 
-        before = _watermark_before(spark, f"{output}/watermark", batch_id)
         in_time = timed.where(~_ahead())
-        marks = batch_watermarks(in_time, replace(DEFAULT_RULES, watermark=delay), step)
-        reached = marks.agg(F.max(F.unix_micros("watermark_after"))).first()[0]
-        after = max((m for m in (before, reached) if m is not None), default=None)
+        marks = open_windows.watermarks(spark, in_time, output, batch_id, delay, step)
 
         graded = rule_table.with_rule(timed, intervals, used.count()).withColumn("severity", rule_table.rule_severity())
-        sums = _window_sums(graded.where(~_ahead()), marks, before, step)
-        still_open = sinks.latest_version(spark, f"{output}/windows", before=batch_id)
-        if still_open is not None:
-            # A batch that ran twice wrote a window twice.
-            kept = still_open.where(~_closed_by(before)).dropDuplicates(list(WINDOW_KEY))
-            sums = sums.unionByName(kept.select(*sums.columns))
-        sinks.append_batch(_added_up(sums), f"{output}/windows", batch_id)
-
-        closed = sinks.read_version(spark, f"{output}/windows", batch_id).where(_closed_by(after))
+        size = F.col("window_minutes").cast("bigint") * 60
+        closed = open_windows.add_up(graded.where(~_ahead()), size, marks, output, batch_id, step, WINDOW_KEY)
         own = used.select("rule_id", F.col("mean_above").alias("_mean_own"), F.col("ratio_above").alias("_ratio_own"))
-        closed = closed.dropDuplicates(list(WINDOW_KEY)).join(own, "rule_id", "left").withColumns(
-            {"window_start": F.timestamp_seconds("_ws"), "window_end": F.timestamp_seconds(_window_end()),
+        closed = closed.join(own, "rule_id", "left").withColumns(
+            {"window_start": F.timestamp_seconds("_ws"), "window_end": F.timestamp_seconds(open_windows.window_end()),
              "ingest_time": F.lit(None).cast("timestamp")})
         instant = R.instant_alerts(graded, keep=("ingest_time", "rule_id"))
         extra = ("ingest_time", "rule_id")
@@ -90,8 +72,7 @@ def start_rule_alerts(messages: DataFrame, rules: Callable[[], DataFrame], outpu
             written = sinks.read_version(spark, f"{output}/alerts", batch_id).dropDuplicates(ALERT_KEY)
             sinks.publish_alerts(written, publish, "rules", batch_id)
 
-        mark = spark.range(1).select(F.lit(after).cast("bigint").alias("watermark"))
-        sinks.append_batch(mark, f"{output}/watermark", batch_id)
+        open_windows.keep_watermark(spark, marks, output, batch_id)
         jobs.remember_records(batch, output, batch_id)
         timed.unpersist()
         batch.unpersist()
@@ -113,44 +94,6 @@ def _rules_of_batch(spark: SparkSession, rules: Callable[[], DataFrame], path: s
     return sinks.read_version(spark, path, batch_id)
 
 
-def _watermark_before(spark: SparkSession, path: str, batch_id: int) -> int | None:
-    """The watermark that the batch before left, in microseconds; None before the first event time."""
-    version = sinks.latest_version(spark, path, before=batch_id)
-    return None if version is None else version.first()["watermark"]
-
-
 def _ahead() -> Column:
     lead = F.unix_micros("event_time") - F.unix_micros("ingest_time")
     return lead > duration_seconds(MAX_AHEAD) * 1_000_000
-
-
-def _window_end() -> Column:
-    return F.col("_ws") + F.col("_size")
-
-
-def _closed_by(watermark: int | None) -> Column:
-    return F.lit(False) if watermark is None else _window_end() * 1_000_000 <= watermark
-
-
-def _window_sums(graded: DataFrame, marks: DataFrame, before: int | None, step: str) -> DataFrame:
-    """Sums of the readings that find their window open, for each window."""
-    size = F.col("window_minutes").cast("bigint") * 60
-    second = F.unix_seconds("event_time")
-    known = F.greatest(F.unix_micros("watermark_before"), F.lit(before).cast("bigint")).alias("_mark")
-    placed = graded.withColumns({"_ws": second - F.pmod(second, size), "_size": size, "batch_start": batch_start(step)})
-    late = F.coalesce(_window_end() * 1_000_000 <= F.col("_mark"), F.lit(False))
-    return placed.join(marks.select("batch_start", known), "batch_start").where(~late).groupBy(*WINDOW_KEY).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(R.is_alerting(F.col("severity"))).alias("_alerting"),
-        *mean_parts(F.col("temperature")),
-    )
-
-
-def _added_up(sums: DataFrame) -> DataFrame:
-    """One row for each window, from its sums of this batch and of earlier ones."""
-    parts = ["n_rows", "_alerting", "_n", "_n_exact", "_exact", "_sum"]
-    return sums.groupBy(*WINDOW_KEY).agg(
-        mean_of_parts().alias("avg_temp"),
-        (F.sum("_alerting") / F.sum("n_rows")).alias("alert_ratio"),
-        *[F.sum(c).alias(c) for c in parts],
-    )
