@@ -7,14 +7,17 @@ in a later batch from a new one, without the key of every record in its state.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from thermoflow.sources.tables import RECORD_KEY
 
-#: Offsets of one partition that are put in order in one task.
+#: Offsets of one partition that are put in order, or compared with ranges, in one task.
 BLOCK = 100_000
 
+# Ranges that are sent to every task, at most.
+MAX_BROADCAST_RANGES = 100_000
+
 
 def joined(ranges: DataFrame) -> DataFrame:
     """``ranges(msg_partition, first, last)`` with those that touch or overlap made one."""
@@ -27,16 +30,26 @@ def joined(ranges: DataFrame) -> DataFrame:
 
 def ranges(records: DataFrame) -> DataFrame:
     """The offsets of ``records`` as ``(msg_partition, first, last)``, both ends included."""
-    rows = records.select(*RECORD_KEY, F.floor(F.col("msg_offset") / BLOCK).alias("_block")).distinct()
+    rows = records.select(*RECORD_KEY, _block("msg_offset").alias("_block")).distinct()
     place = F.row_number().over(Window.partitionBy("msg_partition", "_block").orderBy("msg_offset"))
     runs = rows.withColumn("_run", F.col("msg_offset") - place).groupBy("msg_partition", "_block", "_run")
     return joined(runs.agg(F.min("msg_offset").alias("first"), F.max("msg_offset").alias("last")).drop("_block", "_run"))
 
 
 def unseen(records: DataFrame, seen: DataFrame) -> DataFrame:
-    """The records whose offsets lie in none of the ranges ``seen``."""
+    """The records whose offsets lie in none of the ranges ``seen``.
+
+    Ranges are cut into blocks, so a record meets only those of its own block."""
     span = records.groupBy("msg_partition").agg(F.min("msg_offset").alias("_low"), F.max("msg_offset").alias("_high"))
-    near = seen.join(span, "msg_partition").where("last >= _low AND first <= _high").select("msg_partition", "first", "last")
-    near = near.withColumnRenamed("msg_partition", "_partition")
-    met = (F.col("msg_partition") == F.col("_partition")) & F.col("msg_offset").between(F.col("first"), F.col("last"))
+    near = seen.join(span, "msg_partition").where("last >= _low AND first <= _high").select(
+        F.col("msg_partition").alias("_partition"), F.greatest("first", "_low").alias("first"), F.least("last", "_high").alias("last"))
+    near = near.withColumn("_block", F.explode(F.sequence(_block("first"), _block("last"))))
+    if seen.count() <= MAX_BROADCAST_RANGES:
+        near = F.broadcast(near)
+    met = ((F.col("msg_partition") == F.col("_partition")) & (_block("msg_offset") == F.col("_block"))
+           & F.col("msg_offset").between(F.col("first"), F.col("last")))
     return records.join(near, met, "left_anti")
+
+
+def _block(offset: str) -> Column:
+    return F.floor(F.col(offset) / BLOCK)

@@ -94,7 +94,9 @@ def _window_sums(graded: DataFrame, size: Column, marks: Watermarks, step: str,
     known = F.greatest(F.unix_micros("watermark_before"), F.lit(marks.before).cast("bigint")).alias("_mark")
     placed = graded.withColumns({"_ws": second - F.pmod(second, size), "_size": size, "batch_start": batch_start(step)})
     late = F.coalesce(window_end() * 1_000_000 <= F.col("_mark"), F.lit(False))
-    return placed.join(marks.steps.select("batch_start", known), "batch_start").where(~late).groupBy(*key).agg(
+    # A few steps take all readings of a batch: joined by key, these would gather in as few tasks.
+    steps = F.broadcast(marks.steps.select("batch_start", known))
+    return placed.join(steps, "batch_start").where(~late).groupBy(*key).agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.count_if(is_alerting(F.col("severity"), rules)).alias("_alerting"),
         *mean_parts(F.col("temperature")),
