@@ -209,6 +209,21 @@ def test_a_record_that_lands_in_two_batches_is_published_once(spark):
     assert [(r["msg_partition"], r["first"], r["last"]) for r in seen] == [(0, 0, 3)]
 
 
+def test_one_job_raises_the_alerts_of_both(spark):
+    topic = Topic(spark, "one-job")
+    root = topic.root
+    both, one = (sinks.AlertSink("parquet", f"{root}/published-by-{k}") for k in ("both", "one"))
+    for k, rows in enumerate(STEPS):
+        topic.add(rows, copies=1 if k == 0 else 0)
+        if k in (3, len(STEPS) - 1):  # the second time, the jobs restart
+            _drain(jobs.start_window_job(topic.stream(), f"{root}/w", f"{root}/cw", available_now=True, publish=both))
+            _drain(jobs.start_instant_job(topic.stream(), f"{root}/i", f"{root}/ci", available_now=True, publish=both))
+            _drain(jobs.start_alert_job(topic.stream(), f"{root}/w1", f"{root}/i1", f"{root}/c1", available_now=True, publish=one))
+    found = sorted(map(repr, sinks.read_published(spark, one).collect()))
+    assert len(found) == 5
+    assert found == sorted(map(repr, sinks.read_published(spark, both).collect()))
+
+
 def test_published_alerts_are_archived_once(spark):
     topic = Topic(spark, "chain")
     sink = sinks.AlertSink("parquet", f"{topic.root}/published")

@@ -5,6 +5,7 @@
   windows that break the rules are published as alert messages.
 * ``start_instant_job``: one alert message per HIGH or CRITICAL reading, as
   soon as it arrives, late or not.
+* ``start_alert_job``: both of these over one reading of the topic.
 * ``start_recent_job``: keeps the dashboard's last-N readings or alerts as
   a versioned snapshot, one version per micro-batch.
 * ``start_severity_counts``: running count per sensor and severity.
@@ -88,28 +89,11 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
     reading whose window closed before its step of arrival is dropped, and each
     window is emitted once, when ``window_end <= watermark``.
     """
-    size = F.lit(W.duration_seconds(rules.window)).cast("bigint")
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         timed = new_records(batch, output, batch_id).where(F.col("event_time").isNotNull())
         timed = timed.persist(StorageLevel.MEMORY_AND_DISK)
-        marks = open_windows.watermarks(spark, timed, output, batch_id, rules.watermark, step)
-        closed = open_windows.add_up(timed, size, marks, output, batch_id, step, rules=rules)
-        stats = open_windows.with_closing_step(closed, marks).select(
-            F.timestamp_seconds("_ws").alias("window_start"),
-            F.timestamp_seconds(open_windows.window_end()).alias("window_end"),
-            "sensor_id", "n_rows", "avg_temp", "alert_ratio", "closed_in")
-        alerting = W.alert_condition(rules)
-        emitted = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
-            "value", F.when(alerting, A.windowed_value())
-        ).withColumn("alert_type", F.when(alerting, F.col("alert_type")))
-        sinks.append_batch(emitted, f"{output}/emitted", batch_id)
-        if publish is not None:
-            written = sinks.read_version(spark, f"{output}/emitted", batch_id, emitted.schema)
-            sinks.publish_alerts(written, publish, "window", batch_id)
-        open_windows.keep_watermark(spark, marks, output, batch_id)
+        _emit_windows(timed, output, batch_id, rules, publish, step)
         remember_records(batch, output, batch_id)
         timed.unpersist()
         batch.unpersist()
@@ -117,6 +101,28 @@ def start_window_job(messages: DataFrame, output: str, checkpoint: str,
     return _start(classified_stream(messages, rules), write, checkpoint, available_now, "window_alerts")
 
 
+def _emit_windows(timed: DataFrame, output: str, batch_id: int, rules: AlertRules,
+                  publish: sinks.AlertSink | None, step: str) -> None:
+    """Add new readings with an event time to their windows; write and publish those that close."""
+    spark = timed.sparkSession
+    size = F.lit(W.duration_seconds(rules.window)).cast("bigint")
+    marks = open_windows.watermarks(spark, timed, output, batch_id, rules.watermark, step)
+    closed = open_windows.add_up(timed, size, marks, output, batch_id, step, rules=rules)
+    stats = open_windows.with_closing_step(closed, marks).select(
+        F.timestamp_seconds("_ws").alias("window_start"),
+        F.timestamp_seconds(open_windows.window_end()).alias("window_end"),
+        "sensor_id", "n_rows", "avg_temp", "alert_ratio", "closed_in")
+    alerting = W.alert_condition(rules)
+    emitted = stats.withColumn("alert_type", F.lit("windowed_alert")).withColumn(
+        "value", F.when(alerting, A.windowed_value())
+    ).withColumn("alert_type", F.when(alerting, F.col("alert_type")))
+    sinks.append_batch(emitted, f"{output}/emitted", batch_id)
+    if publish is not None:
+        written = sinks.read_version(spark, f"{output}/emitted", batch_id, emitted.schema)
+        sinks.publish_alerts(written, publish, "window", batch_id)
+    open_windows.keep_watermark(spark, marks, output, batch_id)
+
+
 def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
                       rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
                       publish: sinks.AlertSink | None = None) -> StreamingQuery:
@@ -125,17 +131,40 @@ def start_instant_job(messages: DataFrame, output: str, checkpoint: str,
     still alert.  A record that lands in several batches alerts once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        alerts = R.instant_alerts(new_records(batch, output, batch_id), rules, keep=("ingest_time",))
-        sinks.append_batch(_published(W.to_feed_shape(alerts, ("ingest_time",))), f"{output}/alerts", batch_id)
-        if publish is not None:
-            written = sinks.read_version(batch.sparkSession, f"{output}/alerts", batch_id)
-            sinks.publish_alerts(written, publish, "instant", batch_id)
+        _emit_instant(new_records(batch, output, batch_id), output, batch_id, rules, publish)
         remember_records(batch, output, batch_id)
         batch.unpersist()
 
     return _start(classified_stream(messages, rules), write, checkpoint, available_now, "instant_alerts")
 
 
+def _emit_instant(readings: DataFrame, output: str, batch_id: int, rules: AlertRules,
+                  publish: sinks.AlertSink | None) -> None:
+    """Write and publish the instant alerts of new readings."""
+    alerts = R.instant_alerts(readings, rules, keep=("ingest_time",))
+    sinks.append_batch(_published(W.to_feed_shape(alerts, ("ingest_time",))), f"{output}/alerts", batch_id)
+    if publish is not None:
+        written = sinks.read_version(readings.sparkSession, f"{output}/alerts", batch_id)
+        sinks.publish_alerts(written, publish, "instant", batch_id)
+
+
+def start_alert_job(messages: DataFrame, window_output: str, instant_output: str, checkpoint: str,
+                    rules: AlertRules = DEFAULT_RULES, available_now: bool = False,
+                    publish: sinks.AlertSink | None = None, step: str = "1 hour") -> StreamingQuery:
+    """``start_window_job`` and ``start_instant_job`` in one: the topic is read,
+    decoded and cleared of copies once for both kinds of alerts."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        readings = new_records(batch, window_output, batch_id).persist(StorageLevel.MEMORY_AND_DISK)
+        _emit_instant(readings, instant_output, batch_id, rules, publish)
+        _emit_windows(readings.where(F.col("event_time").isNotNull()), window_output, batch_id, rules, publish, step)
+        remember_records(batch, window_output, batch_id)
+        readings.unpersist()
+        batch.unpersist()
+
+    return _start(classified_stream(messages, rules), write, checkpoint, available_now, "alerts")
+
+
 def _published(feed: DataFrame) -> DataFrame:
     """Feed rows with their topic message."""
     return feed.withColumn("value", A.alert_value())
