@@ -41,7 +41,7 @@ class Topic:
     def add(self, rows, copies=0, late=0):
         data = []
         for s, sid, t in rows:
-            payload = json.dumps({"timestamp": T + s, "sensor_id": sid, "temperature": t}).encode()
+            payload = json.dumps({"timestamp": s if isinstance(s, str) else T + s, "sensor_id": sid, "temperature": t}).encode()
             data.append((int(late > 0), self.offset, T + 3600 * self.n - late, payload))
             self.offset += 1
         data += data[copies:] if copies < 0 else data[:copies]
@@ -180,6 +180,23 @@ def test_copies_take_no_places_in_the_recent_list(spark):
     assert jobs.read_recent(spark, out, V.recent_readings).count() == 10
 
 
+def test_the_recent_list_decodes_the_newest_records_first(spark):
+    topic = Topic(spark, "newest-first")
+    topic.add([(i, "a", 20.0) for i in range(300)])
+    topic.add([(i, "b", 20.0) for i in range(5)] + [("no time", "b", 20.0)] * 300)  # made up: most have no time
+    decoded = []
+
+    def shown(rows):
+        decoded.append(rows.count())
+        return jobs.reading_candidates(rows)
+
+    out = f"{topic.root}/recent"
+    _drain(jobs.start_recent_job(topic.stream(), out, f"{topic.root}/c", n=2, available_now=True, shown=shown))
+    assert decoded == [200, 200, 305]
+    rows = sinks.latest_version(spark, out).orderBy("msg_offset").collect()
+    assert [(r["sensor_id"], r["msg_offset"]) for r in rows] == [("b", 303), ("b", 304)]
+
+
 def test_ranges_of_offsets_match_a_set(spark):
     rng = random.Random(7)
     batches = [{(rng.randrange(2), rng.randrange(260_000, 260_060) if rng.random() < 0.5 else 99_990 + rng.randrange(20))

@@ -205,30 +205,54 @@ def alert_candidates(messages: DataFrame) -> DataFrame:
     return A.normalize_alerts(A.with_alert_fields(messages))
 
 
-def start_recent_job(candidates: DataFrame, output: str, checkpoint: str, n: int = V.RECENT_N,
-                     available_now: bool = False) -> StreamingQuery:
+#: Newest records of a batch that are looked at first, for each place of the snapshot.
+READ_AHEAD = 100
+
+
+def _last(rows: DataFrame, n: int) -> DataFrame:
+    """The last ``n`` arrivals (a per-partition top-N, so ``rows`` are never sorted as a whole)."""
+    return rows.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
+
+
+def _last_shown(batch: DataFrame, shown: Callable[[DataFrame], DataFrame], n: int) -> DataFrame:
+    """The last ``n`` different records of a batch that ``shown`` keeps.
+
+    ``shown`` decodes payloads, so it gets the newest arrivals first.  Only if
+    these hold fewer than ``n`` such records does it go through the whole batch."""
+    def pick(rows: DataFrame) -> DataFrame:
+        return _last(shown(rows).dropDuplicates(list(RECORD_KEY)), n)
+
+    newest = pick(_last(batch, n * READ_AHEAD)).persist(StorageLevel.MEMORY_AND_DISK)
+    if newest.count() == n:
+        return newest
+    newest.unpersist()
+    return pick(batch).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def start_recent_job(records: DataFrame, output: str, checkpoint: str, n: int = V.RECENT_N,
+                     available_now: bool = False,
+                     shown: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> StreamingQuery:
     """Keep the last ``n`` arrivals current as a snapshot table.
 
+    ``shown`` turns topic records into what the dashboard shows and drops the
+    others (``reading_candidates`` or ``alert_candidates``); without it,
+    ``records`` are taken as they are.
+
     Each micro-batch loses its landing copies, which would take up places,
-    and merges the previous snapshot with its own last ``n`` arrivals (a
-    per-partition top-N, so the batch is never sorted as a whole); the job
+    and merges the previous snapshot with its own last ``n`` arrivals; the job
     then drops records met before (replays, later copies), keeps
     the last ``n`` and appends them as the snapshot version of this batch.
     """
-    cols = candidates.columns
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        newest = batch.dropDuplicates(list(RECORD_KEY)).orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
-        previous = sinks.latest_version(spark, output, before=batch_id)
+        newest = _last_shown(batch, shown, n)
+        previous = sinks.latest_version(batch.sparkSession, output, before=batch_id)
         pool = newest
         if previous is not None:
-            pool = pool.unionByName(previous.select(*cols))
-        pool = pool.dropDuplicates(list(RECORD_KEY))
-        last = pool.orderBy(*[F.col(c).desc() for c in ARRIVAL_ORDER]).limit(n)
-        sinks.append_batch(last, output, batch_id)
+            pool = pool.unionByName(previous.select(*newest.columns))
+        sinks.append_batch(_last(pool.dropDuplicates(list(RECORD_KEY)), n), output, batch_id)
+        newest.unpersist()
 
-    return _start(candidates, write, checkpoint, available_now)
+    return _start(records, write, checkpoint, available_now)
 
 
 def read_recent(spark: SparkSession, output: str, view: Callable[[DataFrame], DataFrame]) -> DataFrame:
