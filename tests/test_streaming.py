@@ -197,6 +197,14 @@ def test_the_recent_list_decodes_the_newest_records_first(spark):
     assert [(r["sensor_id"], r["msg_offset"]) for r in rows] == [("b", 303), ("b", 304)]
 
 
+def test_copies_are_removed_without_a_sort(spark):
+    topic = Topic(spark, "no-sort")
+    topic.add([(i, "a", 20.0) for i in range(20)], copies=-5)
+    rows = jobs.new_records(jobs.classified_stream(spark.read.parquet(topic.dir)), f"{topic.root}/none", 0)
+    assert rows.count() == 20
+    assert "SortAggregate" not in rows._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ranges_of_offsets_match_a_set(spark):
     rng = random.Random(7)
     batches = [{(rng.randrange(2), rng.randrange(260_000, 260_060) if rng.random() < 0.5 else 99_990 + rng.randrange(20))

@@ -60,7 +60,8 @@ def new_records(batch: DataFrame, output: str, batch_id: int) -> DataFrame:
 
     A partition may lag behind the others by any time, so no age tells a copy
     from a late record: ``output/seen`` keeps the offsets met, as ranges."""
-    rows = batch.dropDuplicates(list(RECORD_KEY))
+    # Copies are alike in every column; grouping by all of them needs no sort.
+    rows = batch.distinct()
     seen = sinks.latest_version(batch.sparkSession, f"{output}/seen", before=batch_id)
     return rows if seen is None else offsets.unseen(rows, seen)
 
